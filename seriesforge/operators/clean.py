@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from ..functions.columns import nan_to_null
 from ..schema import BOAT, READING_COLUMNS, SEQ
-from .ordered import SEQ_BLOCK, forward_fill, with_block
+from .ordered import SEQ_BLOCK, forward_fill, q, with_block
 
 BLOCK = "_blk"
 
@@ -16,7 +15,8 @@ BLOCK = "_blk"
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Read NaN in every floating column as null (NaN is an instrument error code)."""
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
-    return df.select(*[nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])
+    return df.selectExpr(*[f"CASE WHEN isnan({q(c)}) THEN NULL ELSE {q(c)} END AS {q(c)}" if c in floats else q(c)
+                           for c in df.columns])
 
 
 def clean_readings(raw: DataFrame, block_size: int = SEQ_BLOCK) -> DataFrame:

@@ -7,7 +7,7 @@ the features, so forecast times always come from the same row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ class FeatureSpec:
     categorical: tuple[str, ...] = ("mode_pilote",)
     label: str = LABEL
     trig_unit: str = "raw"
-    extra: tuple[str, ...] = field(default=())
 
     def minute_numeric(self) -> list[str]:
         """Columns the minute table must average for this spec."""
@@ -109,7 +108,7 @@ def feature_table(
     """Encoded features plus lags 1..n_lags of every feature (never of the label), rows with
     any missing value dropped, numbered r = 0.. per boat by pos.
 
-    Columns: boat_id, minute, pos, first_ts, r, [tacking], features.
+    Columns: boat_id, minute, pos, first_ts, r, n (feature rows of the boat), [tacking], features.
     With horizon h > 0 the label of each row is the one h positions ahead.
     """
     src = minutes
@@ -122,8 +121,8 @@ def feature_table(
     required = names + ([LABEL] if with_label else [])
     complete = lagged.dropna(how="any", subset=required)
     blk = F.floor(F.col(POS) / F.lit(block_size)).cast("long")
-    numbered = position(complete.withColumn("_pb", blk), [BOAT], [POS], "_pb", "r").drop("_pb")
-    return numbered.select(BOAT, MINUTE, POS, "first_ts", "r", *([LABEL] if with_label else []), *names)
+    numbered = position(complete.withColumn("_pb", blk), [BOAT], [POS], "_pb", "r", total="n").drop("_pb")
+    return numbered.select(BOAT, MINUTE, POS, "first_ts", "r", "n", *([LABEL] if with_label else []), *names)
 
 
 def lag_columns(minutes: DataFrame, cols: Sequence[str], n: int, block_size: int = POS_BLOCK) -> DataFrame:

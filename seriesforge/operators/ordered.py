@@ -34,6 +34,17 @@ TIME_BLOCK_SECONDS = 6 * 3600
 _B = "_blk"
 
 
+def q(name: str) -> str:
+    """Quote a column name for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    part = ", ".join(q(k) for k in keys)
+    ords = ", ".join(q(o) for o in order)
+    return f"OVER (PARTITION BY {part} ORDER BY {ords} {frame})"
+
+
 def with_block(df: DataFrame, order_col: str, size: int, name: str = _B) -> DataFrame:
     """Add block number floor(order / size) for an integer order column."""
     return df.withColumn(name, F.floor(F.col(order_col) / F.lit(size)).cast("long"))
@@ -58,9 +69,15 @@ def running_sum(
     If `total` is given, the key's grand total is added as that column.
     """
     keys, order = list(keys), list(order)
-    w = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("_v", value).withColumn("_local", F.sum("_v").over(w))
-    sizes = local.groupBy(*keys, block).agg(F.sum("_v").alias("_bsum"))
+    w = Window.partitionBy(*keys, block).orderBy(*order)
+    local = (
+        df.withColumn("_v", value)
+        .withColumn("_local", F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    # The last row of each block carries the block's total; taking it from the
+    # window output keeps a single shuffle of the data.
+    sizes = local.where("_last").select(*keys, block, F.col("_local").alias("_bsum"))
     cols = [*keys, block, F.coalesce(F.sum("_bsum").over(_prev_blocks(keys, block)), F.lit(0)).alias("_off")]
     if total:
         cols.append(F.sum("_bsum").over(Window.partitionBy(*keys)).alias(total))
@@ -68,7 +85,7 @@ def running_sum(
     return (
         local.join(offsets, [*keys, block], "inner")
         .withColumn(out, F.col("_off") + F.col("_local"))
-        .drop("_v", "_local", "_off")
+        .drop("_v", "_local", "_off", "_last")
     )
 
 
@@ -97,17 +114,20 @@ def forward_fill(
     Leading nulls stay null.  Filling never crosses keys.
     """
     keys, order, cols = list(keys), list(order), list(cols)
-    w = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
-    # Last non-null value of each column within each block.
-    tails = df.groupBy(*keys, block).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c) for c in cols]
+    wk = [*keys, block]
+    frame = _over(wk, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    colset = set(cols)
+    local = df.selectExpr(
+        *[f"last({q(c)}, true) {frame} AS {q(c)}" if c in colset else q(c) for c in df.columns],
+        f"lead(1) {_over(wk, order)} IS NULL AS _last",
     )
-    pw = _prev_blocks(keys, block)
-    carry = tails.select(*keys, block, *[F.last(c, ignorenulls=True).over(pw).alias(f"_carry_{c}") for c in cols])
-    joined = local.join(carry, [*keys, block], "inner")
-    return joined.select(
-        *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
+    # After the local fill, a block's last row holds its last non-null values.
+    tails = local.where("_last")
+    prev = _over(keys, [block], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    carry = tails.selectExpr(*[q(k) for k in wk], *[f"last({q(c)}, true) {prev} AS {q('_carry_' + c)}" for c in cols])
+    joined = local.join(carry, wk, "inner")
+    return joined.selectExpr(
+        *[f"coalesce({q(c)}, {q('_carry_' + c)}) AS {q(c)}" if c in colset else q(c) for c in df.columns]
     )
 
 
@@ -125,10 +145,9 @@ def previous_row(
     """
     keys, order, cols = list(keys), list(order), list(cols)
     w = Window.partitionBy(*keys, block).orderBy(*order)
-    local = df.withColumn("_lag", F.lag(F.struct(F.lit(True).alias("_x"), *[F.col(c) for c in cols])).over(w))
-    tails = df.groupBy(*keys, block).agg(
-        F.max_by(F.struct(F.lit(True).alias("_x"), *[F.col(c) for c in cols]), F.struct(*order)).alias("_tail")
-    )
+    row = F.struct(F.lit(True).alias("_x"), *[F.col(c) for c in cols])
+    local = df.select("*", F.lag(row).over(w).alias("_lag"), F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    tails = local.where("_last").select(*keys, block, F.struct(F.lit(True).alias("_x"), *[F.col(c) for c in cols]).alias("_tail"))
     carry = tails.select(*keys, block, F.lag("_tail").over(Window.partitionBy(*keys).orderBy(block)).alias("_carry"))
     joined = local.join(carry, [*keys, block], "inner").withColumn("_p", F.coalesce("_lag", "_carry"))
     return joined.select(
@@ -163,15 +182,13 @@ def positional_lags(
         .withColumn("_own", F.lit(False))
     )
     both = base.unionByName(halo)
-    w = Window.partitionBy(*keys, _B).orderBy(pos)
+    over = _over([*keys, _B], [pos])
     lagged = [
-        F.when(F.col(pos) - F.lag(F.col(pos), k).over(w) == k, F.lag(F.col(c), k).over(w)).alias(
-            name.format(c=c, k=k)
-        )
+        f"CASE WHEN {q(pos)} - lag({q(pos)}, {k}) {over} = {k} THEN lag({q(c)}, {k}) {over} END AS {q(name.format(c=c, k=k))}"
         for c in cols
         for k in range(1, n + 1)
     ]
-    return both.select(*df.columns, "_own", *lagged).where("_own").drop("_own")
+    return both.selectExpr(*[q(c) for c in df.columns], "_own", *lagged).where("_own").drop("_own")
 
 
 def trailing_time_mean(
@@ -200,3 +217,30 @@ def trailing_time_mean(
     w = Window.partitionBy(*keys, _B).orderBy(micros).rangeBetween(-span, 0)
     both = base.unionByName(halo)
     return both.select(*df.columns, "_own", F.avg(value).over(w).alias(out)).where("_own").drop("_own")
+
+
+def trailing_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    pos: str,
+    value: str,
+    n: int,
+    out: str,
+    block_size: int = POS_BLOCK,
+) -> DataFrame:
+    """Add `out` = array of `value` at positions pos-n .. pos (shorter at the series start).
+
+    Dense positions are assumed.  Each block also receives the last n rows of
+    the previous block, so every array is complete.
+    """
+    size = max(block_size, n)
+    keys = list(keys)
+    base = with_block(df, pos, size).withColumn("_own", F.lit(True))
+    halo = (
+        base.where(F.col(pos) % size >= size - n)
+        .withColumn(_B, F.col(_B) + 1)
+        .withColumn("_own", F.lit(False))
+    )
+    w = Window.partitionBy(*keys, _B).orderBy(pos).rowsBetween(-n, 0)
+    both = base.unionByName(halo)
+    return both.select(*df.columns, "_own", F.collect_list(value).over(w).alias(out)).where("_own").drop("_own")

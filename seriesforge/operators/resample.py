@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import seconds_since_epoch, trunc_seconds
 from ..schema import BOAT, CATEGORICAL, MINUTE, NUMERIC, POS, TIME
-from .ordered import POS_BLOCK, position
+from .ordered import POS_BLOCK, position, q
 
 
 def bucket_aggregates(numeric: Sequence[str], categorical: Sequence[str]) -> list:
     """first_ts, n_readings, plain means of numerics and lowest-tie modes of categoricals."""
     return [
-        F.min(TIME).alias("first_ts"),
-        F.count(F.lit(1)).alias("n_readings"),
-        *[F.avg(c).alias(c) for c in numeric],
-        *[F.mode(c, deterministic=True).alias(c) for c in categorical],
+        F.expr(f"min({q(TIME)}) AS first_ts"),
+        F.expr("count(1) AS n_readings"),
+        *[F.expr(f"avg({q(c)}) AS {q(c)}") for c in numeric],
+        *[F.expr(f"mode({q(c)}, true) AS {q(c)}") for c in categorical],
     ]
 
 

@@ -27,6 +27,7 @@ from ..operators.resample import minute_table as build_minute_table
 from ..operators.resample import minute_table_by_parts
 from ..schema import BOAT, CATEGORICAL, LABEL, MINUTE, NUMERIC, POS, PRINCIPAL, TIME, TRIG
 from ..functions.columns import seconds_since_epoch
+from ..session import cut_lineage
 from ..sources import tables
 
 
@@ -35,6 +36,20 @@ def minute_table(spark: SparkSession, root: str) -> DataFrame:
     return build_minute_table(filled_readings(tables.sensor_log(spark, root)))
 
 
+def shared_minute_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The minute table materialised once in the shared checkpoint folder.
+
+    Jobs that read the minute table several times (episodes, their context,
+    joins back to the table) would otherwise rerun the whole readings pipeline
+    for every reference; the minute table is a small fraction of the log, so
+    writing it once is cheaper and also survives the loss of an executor.
+    """
+    m = minute_table(spark, root)
+    if columns:
+        m = m.select(*columns)
+    return cut_lineage(m)
+
+
 def write_minute_table(minutes: DataFrame, path: str) -> None:
     """Write the minute table as parquet partitioned by boat."""
     minutes.write.mode("errorifexists").partitionBy(BOAT).parquet(path)
@@ -95,19 +110,19 @@ def score_forecasts(df: DataFrame, by: list[str], label: str = LABEL, prediction
 
 def tack_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of tacking minutes per boat with start, end, duration and open flags."""
-    return episodes(minute_table(spark, root))
+    return episodes(shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL]))
 
 
 def episode_context(spark: SparkSession, root: str) -> DataFrame:
     """Minute rows within twice an episode's duration before and after it."""
-    m = minute_table(spark, root).select(BOAT, POS, MINUTE, LABEL, "sos", "twa")
+    m = shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL, "sos", "twa"])
     ctx = context_rows(m, episodes(m))
     return ctx.select(BOAT, "episode_id", POS, "rel_pos", MINUTE, LABEL, "sos", "twa")
 
 
 def overlay_rescale(spark: SparkSession, root: str, cols: tuple[str, ...] = ("sos", "twa", "tws")) -> DataFrame:
     """Label rescaled onto each sensor's range within each episode's context, for overlay plots."""
-    m = minute_table(spark, root).select(BOAT, POS, MINUTE, LABEL, *cols)
+    m = shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL, *cols])
     ctx = context_rows(m, episodes(m))
     bounds = ctx.groupBy(BOAT, "episode_id").agg(
         *[F.min(c).alias(f"{c}__lo") for c in cols], *[F.max(c).alias(f"{c}__hi") for c in cols]
@@ -122,7 +137,7 @@ def overlay_rescale(spark: SparkSession, root: str, cols: tuple[str, ...] = ("so
 
 def tack_speed_loss(spark: SparkSession, root: str) -> DataFrame:
     """Mean sos before each tack, minimum during it, mean after, and the loss before - minimum."""
-    m = minute_table(spark, root).select(BOAT, POS, MINUTE, LABEL, "sos")
+    m = shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL, "sos"])
     ctx = context_rows(m, episodes(m))
     before = F.col(POS) < F.col("start_pos")
     during = (F.col(POS) >= F.col("start_pos")) & (F.col(POS) < F.col("end_pos"))
@@ -137,7 +152,7 @@ def tack_speed_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def tack_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per boat and day: sailing minutes, tacks started, tacking minutes and tacks per sailing hour."""
-    m = minute_table(spark, root).select(BOAT, POS, MINUTE, LABEL)
+    m = shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL])
     days = m.groupBy(BOAT, F.to_date(MINUTE).alias("day")).agg(
         F.count(F.lit(1)).alias("sailing_minutes"), F.count_if(F.col(LABEL) == 1).alias("tacking_minutes")
     )
@@ -163,7 +178,7 @@ def alert_lead_time(spark: SparkSession, root: str) -> DataFrame:
     """
     from .alerts import deduplicated_alerts
 
-    m = minute_table(spark, root).select(BOAT, POS, MINUTE, LABEL)
+    m = shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL])
     eps = episodes(m)
     alerted = deduplicated_alerts(spark, root).where(F.col("alert") == 1).select(
         BOAT, F.col("minute_ts").alias(MINUTE)
@@ -231,6 +246,7 @@ def label_profile(spark: SparkSession, root: str) -> DataFrame:
 def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every minute-table sensor per boat, plus fleet rows with boat_id null."""
     m = minute_table(spark, root)
+    m = cut_lineage(m)
     per_boat = _describe(m, [BOAT], PROFILE_COLUMNS)
     fleet = _describe(m, [], PROFILE_COLUMNS).select(F.lit(None).cast("long").alias(BOAT), "*")
     return per_boat.unionByName(fleet)
