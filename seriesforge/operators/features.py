@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,13 +117,21 @@ def feature_table(
         src = label_ahead(minutes, horizon, spec.label, "_ahead").drop(spec.label).withColumnRenamed("_ahead", spec.label)
     enc = encode(src, spec, with_label)
     base = spec.base_features()
-    lagged = positional_lags(enc, [BOAT], POS, base, n_lags, block_size)
-    names = spec.feature_names(n_lags)
-    required = names + ([LABEL] if with_label else [])
-    complete = lagged.dropna(how="any", subset=required)
+    keep = [BOAT, MINUTE, POS, "first_ts"] + ([LABEL] if with_label else [])
+    # All base features travel as one array, so each lag is a single window
+    # expression and the completeness test a single predicate, whatever the width.
+    packed = enc.select(*keep, F.array(*[F.col(c).cast("double") for c in base]).alias("_x"))
+    lagged = positional_lags(packed, [BOAT], POS, ["_x"], n_lags, block_size, name="_x_lag_{k}")
+    arrays = ["_x"] + [f"_x_lag_{k}" for k in range(1, n_lags + 1)]
+    ok = [F.col(a).isNotNull() & ~F.exists(a, lambda x: x.isNull() | F.isnan(x)) for a in arrays]
+    if with_label:
+        ok.append(F.col(LABEL).isNotNull() & ~F.isnan(LABEL))
+    complete = lagged.where(reduce(lambda a, b: a & b, ok))
     blk = F.floor(F.col(POS) / F.lit(block_size)).cast("long")
     numbered = position(complete.withColumn("_pb", blk), [BOAT], [POS], "_pb", "r", total="n").drop("_pb")
-    return numbered.select(BOAT, MINUTE, POS, "first_ts", "r", "n", *([LABEL] if with_label else []), *names)
+    unpacked = [F.col("_x")[i].alias(c) for i, c in enumerate(base)]
+    unpacked += [F.col(f"_x_lag_{k}")[i].alias(f"{c}_lag_{k}") for i, c in enumerate(base) for k in range(1, n_lags + 1)]
+    return numbered.select(BOAT, MINUTE, POS, "first_ts", "r", "n", *([LABEL] if with_label else []), *unpacked)
 
 
 def lag_columns(minutes: DataFrame, cols: Sequence[str], n: int, block_size: int = POS_BLOCK) -> DataFrame:
