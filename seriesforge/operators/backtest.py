@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import workers_can_import
 from ..schema import BOAT, LABEL, MINUTE, POS
 from . import learners
 
@@ -121,6 +122,7 @@ def run_backtests(features: DataFrame, runs: list[RunConfig]) -> DataFrame:
         res["run_id"] = run.run_id
         return res[["run_id", BOAT, MINUTE, POS, "fold_id", LABEL, "prediction"]]
 
+    workers_can_import(rows.sparkSession)
     return rows.groupBy("run_id", BOAT, "_chunk").applyInPandas(fit_chunk, FORECAST_SCHEMA)
 
 
@@ -159,6 +161,7 @@ def fold_bounds(features: DataFrame, names: list[str], train_window: int, valid_
         return pd.DataFrame(recs)
 
     schema = f"{BOAT} long, fold_id long, feature string, min_value double, max_value double"
+    workers_can_import(rows.sparkSession)
     return rows.groupBy(BOAT, "_chunk").applyInPandas(bounds, schema)
 
 
@@ -193,6 +196,7 @@ def fit_windows(rows: DataFrame, run: RunConfig) -> DataFrame:
         })
 
     schema = f"{BOAT} long, feature string, weight double, max_pos long, model binary"
+    workers_can_import(rows.sparkSession)
     return rows.groupBy(BOAT).applyInPandas(fit, schema)
 
 
@@ -204,8 +208,10 @@ def score_with_models(rows: DataFrame, models: DataFrame, block_size: int = 1 <<
     """
     blk = F.floor(F.col(POS) / block_size).cast("long")
     left = rows.withColumn("_b", blk)
-    keys = left.select(BOAT, "_b").distinct()
-    right = keys.join(models.select(BOAT, "model").dropDuplicates([BOAT]), BOAT)
+    # Fresh column ids on the model side keep the two cogroup inputs apart.
+    keys = rows.select(F.col(BOAT).alias("_mb"), blk.alias("_mblk")).distinct()
+    saved = models.select(F.col(BOAT).alias("_mb"), "model").dropDuplicates(["_mb"])
+    right = keys.join(saved, "_mb").select(F.col("_mb").alias(BOAT), F.col("_mblk").alias("_b"), "model")
 
     def score(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty or mdf.empty:
@@ -216,6 +222,7 @@ def score_with_models(rows: DataFrame, models: DataFrame, block_size: int = 1 <<
         return pd.DataFrame({BOAT: pdf[BOAT].to_numpy(), MINUTE: pdf[MINUTE].to_numpy(),
                              "score": p, "prediction": (p >= 0.5).astype(float)})
 
+    workers_can_import(left.sparkSession)
     return left.groupBy(BOAT, "_b").cogroup(right.groupBy(BOAT, "_b")).applyInPandas(
         score, f"{BOAT} long, {MINUTE} timestamp_ntz, score double, prediction double"
     )

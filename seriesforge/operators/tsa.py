@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import workers_can_import
 from ..schema import BOAT, POS
 from .ordered import POS_BLOCK, position, trailing_values
 
@@ -109,6 +110,7 @@ def pacf(minutes: DataFrame, column: str, max_lag: int = 20, block_size: int = P
             vals = durbin_levinson(r, k_max)
         return pd.DataFrame({BOAT: boat, "lag": np.arange(k_max + 1, dtype=np.int32), "pacf": vals})
 
+    workers_can_import(small.sparkSession)
     return small.groupBy(BOAT).applyInPandas(solve, f"{BOAT} long, lag int, pacf double")
 
 
@@ -195,6 +197,7 @@ def adf(minutes: DataFrame, column: str, block_size: int = POS_BLOCK, min_n: int
             F.collect_list(F.struct("xtx", "xty", "yty", "m")).alias("parts")
         )
 
+    workers_can_import(blocks.sparkSession)
     common = blocks.groupBy(BOAT, "_b").applyInPandas(partial("maxlag", 1), schema)
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -121,7 +121,7 @@ def write_forecasts(spark: SparkSession, root: str, run_id: int = 1, path: str |
     )
     target = path or new_folder(spark, "forecasts")
     write_run_partition(out, target)
-    return spark.read.parquet(target).where(F.col("run_id") == run_id).select(
+    return spark.read.schema(out.schema).parquet(target).where(F.col("run_id") == run_id).select(
         "run_id", BOAT, MINUTE, "first_ts", "tacking_pred")
 
 

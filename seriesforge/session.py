@@ -48,3 +48,18 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def workers_can_import(spark: SparkSession) -> None:
+    """Let Python workers started by this session import this package.
+
+    Functions handed to `applyInPandas` are pickled by reference, so workers
+    must import `seriesforge`.  On a cluster the package is installed on every
+    executor (or shipped with `--py-files`); for a source checkout on one
+    machine, its folder is added to the workers' PYTHONPATH.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])
