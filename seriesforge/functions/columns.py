@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch() -> Column:
+    """Midnight 1970-01-01 as a wall-clock (zone-less) timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Mean earth radius in nautical miles, used for great-circle distances.
 EARTH_RADIUS_NM = 3440.065
@@ -30,7 +32,7 @@ def trunc_minute(c: str | Column) -> Column:
 
 def seconds_since_epoch(c: str | Column) -> Column:
     """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00 (no zone)."""
-    return F.timestamp_diff("SECOND", EPOCH, col(c))
+    return F.timestamp_diff("SECOND", epoch(), col(c))
 
 
 def micros_between(a: str | Column, b: str | Column) -> Column:
@@ -43,7 +45,7 @@ def trunc_seconds(c: str | Column, width: int) -> Column:
     if width == 60:
         return trunc_minute(c)
     s = F.floor(seconds_since_epoch(c) / width) * width
-    return F.timestamp_add("SECOND", s, EPOCH)
+    return F.timestamp_add("SECOND", s, epoch())
 
 
 def principal_angle(c: str | Column) -> Column:

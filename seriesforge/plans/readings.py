@@ -17,7 +17,7 @@ from ..functions.columns import (
     principal_angle,
     seconds_since_epoch,
     trunc_minute,
-    EPOCH,
+    epoch,
 )
 from ..operators.clean import BLOCK, clean_readings, fill_readings
 from ..operators.ordered import (
@@ -179,7 +179,7 @@ def upload_delay(spark: SparkSession, root: str) -> DataFrame:
         F.max(TIME).alias("last_time"),
         F.min("received_at").alias("first_received"),
     )
-    last_us = F.timestamp_diff("MICROSECOND", EPOCH, F.col("last_time"))
+    last_us = F.timestamp_diff("MICROSECOND", epoch(), F.col("last_time"))
     delay = (F.unix_micros("first_received") - last_us) / 3.6e9
     return g.withColumn("delay_hours", F.when(F.col("last_time").isNotNull(), delay))
 
@@ -263,7 +263,7 @@ def derived_vmg_yaw(spark: SparkSession, root: str) -> DataFrame:
 def trailing_minute_mean(spark: SparkSession, root: str) -> DataFrame:
     """Trailing one-minute mean of sos per reading (times in [t - 59 s, t]) beside the logged avg_sos."""
     df = _clean(spark, root).where(F.col(TIME).isNotNull()).select(
-        BOAT, SEQ, TIME, "avg_sos", "sos", F.timestamp_diff("MICROSECOND", EPOCH, F.col(TIME)).alias("_us")
+        BOAT, SEQ, TIME, "avg_sos", "sos", F.timestamp_diff("MICROSECOND", epoch(), F.col(TIME)).alias("_us")
     )
     out = trailing_time_mean(df, [BOAT], "_us", "sos", 59, "sos_1min")
     return out.select(BOAT, SEQ, TIME, "avg_sos", "sos_1min")
