@@ -76,6 +76,15 @@ def _fit_predict(model: str, run: RunConfig, xtr, ytr, xva):
     return (p >= 0.5).astype(float), p, (m, lo, hi)
 
 
+FORECAST_DTYPES = {"run_id": "int64", BOAT: "int64", MINUTE: "datetime64[us]", POS: "int64", "fold_id": "int64",
+                   LABEL: "float64", "prediction": "float64"}
+
+
+def _empty(dtypes: dict[str, str]) -> pd.DataFrame:
+    """A frame with no rows but typed columns, so Arrow can convert it to the declared schema."""
+    return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in dtypes.items()})
+
+
 FORECAST_SCHEMA = "run_id long, boat_id long, minute timestamp_ntz, pos long, fold_id long, tacking double, prediction double"
 
 
@@ -117,7 +126,7 @@ def run_backtests(features: DataFrame, runs: list[RunConfig]) -> DataFrame:
             sel["prediction"] = pred
             out.append(sel)
         if not out:
-            return pd.DataFrame({c: [] for c in ["run_id", BOAT, MINUTE, POS, "fold_id", LABEL, "prediction"]})
+            return _empty(FORECAST_DTYPES)
         res = pd.concat(out)
         res["run_id"] = run.run_id
         return res[["run_id", BOAT, MINUTE, POS, "fold_id", LABEL, "prediction"]]
@@ -147,7 +156,8 @@ def fold_bounds(features: DataFrame, names: list[str], train_window: int, valid_
         n_folds = max(0, math.ceil((n - w) / v))
         folds = [i for i in range(chunk * k, min((chunk + 1) * k, n_folds))]
         if not folds:
-            return pd.DataFrame({BOAT: [], "fold_id": [], "feature": [], "min_value": [], "max_value": []})
+            return _empty({BOAT: "int64", "fold_id": "int64", "feature": "object", "min_value": "float64",
+                           "max_value": "float64"})
         r0 = int(r[0])
         mins, maxs = learners.sliding_minmax(x, w)
         idx = np.array([i * v - r0 for i in folds])
@@ -215,7 +225,7 @@ def score_with_models(rows: DataFrame, models: DataFrame, block_size: int = 1 <<
 
     def score(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty or mdf.empty:
-            return pd.DataFrame({BOAT: [], MINUTE: [], "score": [], "prediction": []})
+            return _empty({BOAT: "int64", MINUTE: "datetime64[us]", "score": "float64", "prediction": "float64"})
         m, lo, hi, names = pickle.loads(mdf["model"].iloc[0])
         x = learners.minmax_apply(pdf[names].to_numpy(dtype=float), lo, hi)
         p = m.proba(x)

@@ -101,7 +101,8 @@ def pacf(minutes: DataFrame, column: str, max_lag: int = 20, block_size: int = P
         n_rows = int(pdf["n"].iloc[0])
         k_max = int(min(max_lag, n_rows // 2 - 1))
         if k_max < 0:
-            return pd.DataFrame({BOAT: [], "lag": [], "pacf": []})
+            return pd.DataFrame({BOAT: pd.Series([], dtype="int64"), "lag": pd.Series([], dtype="int32"),
+                                 "pacf": pd.Series([], dtype="float64")})
         r = pdf.sort_values("lag")["acf"].to_numpy(dtype=float)
         if r.size <= k_max or np.isnan(r[: k_max + 1]).any():
             vals = np.full(k_max + 1, np.nan)

@@ -69,3 +69,19 @@ def rounded_score_error(spark: SparkSession, root: str) -> DataFrame:
         (1 - fbeta(tp, fp, fn, 1.0)).alias("f1_error"),
         (1 - fbeta(tp, fp, fn, 2.0)).alias("f2_error"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the clean-up and latency jobs return.
+
+DEDUPLICATED_ALERTS_SQL = """
+SELECT DISTINCT alert_id, boat_id, minute_ts, issued_at, model_version, score, alert FROM alerts
+"""
+
+ALERT_LATENCY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM alerts),
+l AS (SELECT boat_id, model_version, CAST(minute_ts AS DATE) AS day,
+             (epoch_us(minute_ts) - epoch_us(issued_at)) / 1e6 AS lead FROM a)
+SELECT boat_id, model_version, day, count(*) AS n, avg(lead) AS mean_lead, min(lead) AS min_lead,
+       max(lead) AS max_lead, count(*) FILTER (WHERE lead < 0) AS n_late
+FROM l GROUP BY boat_id, model_version, day
+"""

@@ -333,3 +333,35 @@ def silent_boats(spark: SparkSession, root: str) -> DataFrame:
         "boat_name",
         F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating
+# what some of the jobs above return; tests compare the jobs with it.
+
+READING_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT boat_id, seq, date_time FROM sensor_log WHERE date_time IS NOT NULL),
+p AS (SELECT boat_id, lag(date_time) OVER (PARTITION BY boat_id ORDER BY date_time, seq) AS gap_start,
+             date_time AS gap_end FROM c)
+SELECT boat_id, gap_start, gap_end,
+       CAST((epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS BIGINT) AS gap_seconds
+FROM p WHERE epoch_us(gap_end) - epoch_us(gap_start) > 60000000
+"""
+
+UPLOAD_DELAY_SQL = """
+WITH c AS (SELECT DISTINCT boat_id, seq, source_file, date_time, received_at FROM sensor_log)
+SELECT boat_id, source_file, count(*) AS n, min(date_time) AS first_time, max(date_time) AS last_time,
+       min(received_at) AS first_received,
+       CASE WHEN max(date_time) IS NOT NULL
+            THEN (epoch_us(min(received_at)) - epoch_us(max(date_time))) / 3.6e9 END AS delay_hours
+FROM c GROUP BY boat_id, source_file
+"""
+
+SILENT_BOATS_SQL = """
+WITH n AS (SELECT boat_id, count(*) AS n_readings FROM sensor_log GROUP BY boat_id)
+SELECT coalesce(b.boat_id, n.boat_id) AS boat_id,
+       CASE WHEN n.boat_id IS NULL THEN 'silent' ELSE 'unregistered' END AS status,
+       trim(b.boat_name) AS boat_name,
+       CAST(coalesce(n.n_readings, 0) AS BIGINT) AS n_readings
+FROM boats b FULL JOIN n ON b.boat_id = n.boat_id
+WHERE b.boat_id IS NULL OR n.boat_id IS NULL
+"""
