@@ -121,34 +121,68 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
 LAG_STATE = StructType([StructField("recent", StringType())])
 
 
-def lag_stream(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-               cols: list[str], n: int = 3) -> StreamingQuery:
-    """Each arriving minute row with lags 1..n of `cols` from the boat's previous rows.
+def stateful_lags(rows: DataFrame, keep: list[str], cols: list[str], n: int) -> DataFrame:
+    """Streaming rows of `keep` columns plus lags 1..n of `cols` from the boat's previous rows.
 
-    Minute rows must arrive in position order per boat.  The boat's last n
-    rows live in the state store (as JSON), so lags cross batch boundaries and
-    survive a restart.  One group per boat per batch holds only that batch's
-    new rows plus n remembered ones.
+    Rows must arrive in position order per boat.  The boat's last n rows live
+    in the state store (as JSON), so lags cross batch boundaries and survive a
+    restart.  One group per boat per batch holds only that batch's new rows
+    plus n remembered ones.
     """
-    workers_can_import(spark)
+    workers_can_import(rows.sparkSession)
     names = [f"{c}_lag_{k}" for c in cols for k in range(1, n + 1)]
-    out = StructType([StructField(BOAT, LongType()), StructField(MINUTE, TimestampNTZType()),
-                      *[StructField(x, DoubleType()) for x in names]])
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    out = StructType([*[StructField(c, types[c]) for c in keep], *[StructField(x, DoubleType()) for x in names]])
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(batches)).sort_values(POS)
         recent = json.loads(state.get[0]) if state.exists else []
         hist = pd.DataFrame(recent, columns=[POS, *cols]) if recent else pd.DataFrame(columns=[POS, *cols])
         both = pd.concat([hist.astype("float64"), new[[POS, *cols]].astype("float64")], ignore_index=True)
-        res = pd.DataFrame({BOAT: new[BOAT].to_numpy(), MINUTE: new[MINUTE].to_numpy()})
-        for c in cols:
-            for k in range(1, n + 1):
-                res[f"{c}_lag_{k}"] = both[c].shift(k).to_numpy()[len(hist):]
+        res = new[keep].reset_index(drop=True)
+        lagged = {f"{c}_lag_{k}": both[c].shift(k).to_numpy()[len(hist):] for c in cols for k in range(1, n + 1)}
+        res = pd.concat([res, pd.DataFrame(lagged)], axis=1)
         tail = both.tail(n)
         state.update((json.dumps(tail.astype(object).where(tail.notna(), None).values.tolist()),))
         yield res
 
-    rows = file_stream(spark, landing, schema)
-    lagged = rows.groupBy(BOAT).applyInPandasWithState(step, out, LAG_STATE, "append", GroupStateTimeout.NoTimeout)
+    return rows.groupBy(BOAT).applyInPandasWithState(step, out, LAG_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def lag_stream(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
+               cols: list[str], n: int = 3) -> StreamingQuery:
+    """Each arriving minute row (boat_id, minute, pos, ...) with lags 1..n of `cols`."""
+    lagged = stateful_lags(file_stream(spark, landing, schema), [BOAT, MINUTE], cols, n)
     writer = lagged.writeStream.format("parquet").option("path", table).outputMode("append")
     return run_until_caught_up(writer, checkpoint)
+
+
+def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models: str, table: str,
+                   checkpoint: str, n_lags: int = 3) -> StreamingQuery:
+    """Tack probability and alert for each arriving minute row with complete features.
+
+    Features are built as for the batch forecast (angle encodings of the
+    minute row, lags 1..n_lags from the boat's previous rows, no label); each
+    micro-batch is then scored like a batch with the models saved at `models`
+    (one per boat), which travel once per (boat, block) group.  Each batch
+    replaces its own partition of `table`, so a replayed batch is not doubled.
+    """
+    from ..operators.backtest import score_with_models
+    from ..operators.features import FeatureSpec, encode
+
+    spec = FeatureSpec()
+    base = spec.base_features()
+    encoded = encode(file_stream(spark, landing, schema), spec, with_label=False)
+    lagged = stateful_lags(encoded, [BOAT, MINUTE, POS, *base], base, n_lags)
+    names = spec.feature_names(n_lags)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        complete = batch.dropna(how="any", subset=names)
+        saved = batch.sparkSession.read.parquet(models)
+        scored = score_with_models(complete, saved).select(BOAT, MINUTE, "score", F.col("prediction").alias("alert"))
+        (scored.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table))
+
+    writer = lagged.writeStream.outputMode("append").foreachBatch(write_batch)
+    return run_until_caught_up(writer, checkpoint)
