@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import classification_metrics, confusion_counts, fbeta
 from ..operators.backtest import (
+    FORECAST_SCHEMA,
     RunConfig,
     final_models,
     fit_windows,
@@ -22,7 +23,7 @@ from ..operators.backtest import (
 from ..operators.features import FeatureSpec, feature_table, spec_from_roles
 from ..operators.resample import minute_table as build_minute_table
 from ..operators.clean import filled_readings
-from ..schema import BOAT, CATEGORICAL, LABEL, MINUTE, POS
+from ..schema import BOAT, CATEGORICAL, EXTRA_MINUTE, LABEL, MINUTE, NUMERIC, POS
 from ..session import cut_lineage, new_folder
 from ..sources import tables
 
@@ -217,12 +218,15 @@ def run_experiments(spark: SparkSession, root: str, where: str | None = None, ou
     if not runs:
         return _runs_table(params, None)
     combos = sorted({(r["feature_set"], r["n_lags"], r["horizon"], r["bucket_seconds"]) for r in runs})
-    feats, configs = {}, []
+    feats, configs, by_width = {}, [], {}
     for fs, lags, h, width in combos:
         spec = specs[fs]
-        minutes = build_minute_table(filled_readings(tables.sensor_log(spark, root)), width_seconds=width,
-                                     numeric=spec.minute_numeric(), categorical=CATEGORICAL)
-        feats[(fs, lags, h, width)] = cut_lineage(feature_table(minutes, spec, lags, True, h))
+        if width not in by_width:
+            # One bucket table per width with every column any feature set uses, built once.
+            by_width[width] = cut_lineage(build_minute_table(
+                filled_readings(tables.sensor_log(spark, root)), width_seconds=width,
+                numeric=NUMERIC + EXTRA_MINUTE, categorical=CATEGORICAL))
+        feats[(fs, lags, h, width)] = cut_lineage(feature_table(by_width[width], spec, lags, True, h))
     parts = []
     for r in runs:
         spec = specs[r["feature_set"]]
@@ -238,7 +242,7 @@ def run_experiments(spark: SparkSession, root: str, where: str | None = None, ou
     forecasts = run_backtests(rows, configs)
     folder = out_dir or new_folder(spark, "experiments")
     write_run_partition(forecasts, f"{folder}/forecasts")
-    kept = spark.read.parquet(f"{folder}/forecasts")
+    kept = spark.read.schema(FORECAST_SCHEMA).parquet(f"{folder}/forecasts")
     table = _runs_table(params, kept)
     table.write.mode("append").parquet(f"{folder}/runs")
     return spark.read.parquet(f"{folder}/runs")
@@ -289,7 +293,7 @@ def model_selection(spark: SparkSession, root: str) -> DataFrame:
     runs, specs = grid_runs(spark, root)
     folder = new_folder(spark, "selection")
     run_experiments(spark, root, out_dir=folder)
-    fc = spark.read.parquet(f"{folder}/forecasts")
+    fc = spark.read.schema(FORECAST_SCHEMA).parquet(f"{folder}/forecasts")
     per_boat = fc.groupBy("run_id", BOAT).agg(*confusion_counts(LABEL, "prediction")).select(
         "run_id", BOAT, fbeta(F.col("tp"), F.col("fp"), F.col("fn"), 2.0).alias("f2"))
     best = per_boat.withColumn("_k", F.row_number().over(
