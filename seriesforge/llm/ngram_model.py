@@ -22,7 +22,7 @@ from seriesforge import session
 from seriesforge.llm import rows, words
 
 #: Text in a block, in bytes.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 #: Weight of the unigram distribution in each bigram distribution, in observations.
 PRIOR = 8.0
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts handled at once, in bytes; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
