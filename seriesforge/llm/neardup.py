@@ -9,7 +9,7 @@ their weighted Jaccard similarity as probability.
 Texts that agree in a band of the signature are candidates, and the exact
 multiset overlap decides.  Copies with the same words are one node from the
 start.  In a large bucket every node is compared with one leader, never all with
-all; what that leaves apart is dealt out again by two, then three bands.
+all; what that leaves apart gets new leaders from other components.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ BANDS, BAND_ROWS = 20, 4
 PLACES = BANDS * BAND_ROWS
 #: In buckets of up to so many nodes all are compared with all; in larger ones, with a leader.
 SMALL_BUCKET = 8
-#: Bands that deal out nodes together in the first, second and third round.
-ROUNDS = 3
+#: Leaders that a large bucket gets, one after another, as long as its nodes aren't all linked.
+TURNS = 4
 #: Pairs whose signatures agree in fewer places aren't compared exactly.  At a
 #: similarity of 0.8, fewer than one pair in 10,000,000 falls below.
 LEAST_AGREEING = 44
@@ -140,51 +140,50 @@ def overlap(a: str, b: str) -> float:
     return common / max(n.sum() + m.sum() - common, 1)
 
 
-def _band_keys(nodes: DataFrame, together: int) -> DataFrame:
-    """(key, node, component) for each choice of bands in which nodes must agree at once."""
-    band = lambda i: F.substring("signature", i * 4 * BAND_ROWS + 1, 4 * BAND_ROWS)
-    if together == 1:
-        keys = [F.xxhash64(F.lit(i), band(i)) for i in range(BANDS)]
-    else:  # bands next to one another at each distance, so that every pair of bands comes up
-        keys = [F.xxhash64(F.lit(i), F.lit(step), *[band((i + k * step) % BANDS) for k in range(together)])
-                for step in range(1, BANDS // 2 + 1) for i in range(BANDS)]
-    return nodes.select(F.explode(F.array(*keys)).alias("key"), "node", "component")
+def _bands(nodes: DataFrame) -> DataFrame:
+    """(key, node) for each band of each signature; equal keys are a bucket."""
+    keys = [F.xxhash64(F.lit(i), F.substring("signature", i * 4 * BAND_ROWS + 1, 4 * BAND_ROWS)) for i in range(BANDS)]
+    return nodes.select(F.explode(F.array(*keys)).alias("key"), "node")
 
 
-def _candidates(keyed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes to compare, from the buckets that hold more than one component."""
-    held = keyed.join(_mixed(keyed), "key")
-    led = held.where(F.col("size") > SMALL_BUCKET).where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    small = (held.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-             .select("nodes", F.posexplode("nodes").alias("i", "a"))
-             .select("a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL_BUCKET)).alias("b")))
-    return led.union(small).distinct()
+def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """nodes with their present component, which is the node itself where nothing is linked."""
+    if labels is None:
+        return nodes.withColumn("component", F.col("node"))
+    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
 
+def _mixed(labelled: DataFrame, turn: int) -> DataFrame:
+    """(key, size, leader) of the buckets whose nodes aren't all linked yet.
 
-def _mixed(keyed: DataFrame) -> DataFrame:
-    """(key, size, leader) of the buckets whose nodes aren't all linked yet."""
-    return (keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("leader"),
-                                     F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("key", "size", "leader"))
+    The leader comes from another component each turn, however small that is.
+    """
+    first = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("a"), F.xxhash64("node", F.lit(turn)).alias("b"), "node", "component"))
+    return (labelled.groupBy("key").agg(F.count("*").alias("size"), first.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("key", "size", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led")))
 
 
-def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """nodes with their present component, which is the node itself where nothing is linked."""
-    return (nodes.drop("component").join(labels, "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
+def _led(labelled: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Pairs of a large bucket's leader with every node that isn't linked with it yet."""
+    large = mixed.where(F.col("size") > SMALL_BUCKET).withColumnRenamed("key", "bucket")
+    return (labelled.join(large, (F.col("key") == F.col("bucket")) & (F.col("component") != F.col("led")))
+            .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _all_pairs(labelled: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Each pair of nodes in the small buckets."""
+    small = labelled.join(mixed.where(F.col("size") <= SMALL_BUCKET).select("key"), "key")
+    return (small.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes")).select("nodes", F.posexplode("nodes").alias("i", "a"))
+            .select("a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL_BUCKET)).alias("b")))
+
+
+def _verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches SIMILARITY."""
-    sign = nodes.select("node", "signature")
     agreeing = F.aggregate(F.sequence(F.lit(0), F.lit(PLACES - 1)), F.lit(0), lambda n, i: n + (
         F.substring(F.col("sa"), i * 4 + 1, F.lit(4)) == F.substring(F.col("sb"), i * 4 + 1, F.lit(4))).cast("int"))
-    likely = (pairs.join(sign.toDF("a", "sa"), "a").join(sign.toDF("b", "sb"), "b")
+    likely = (pairs.distinct().join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
               .where(agreeing >= LEAST_AGREEING).select("a", "b"))
-    likely = rows.stored(likely, "likely-copies")
-    used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    text = rows.stored(texts.join(used, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "compared-texts")
-    both = likely.join(text.toDF("a", "ta"), "a").join(text.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
+    both = likely.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,19 +222,26 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     drawn = rows.stored(sketches(docs, id_column, text_column), "signatures")
     nodes = drawn.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature"))
-    nodes = rows.stored(nodes.withColumn("component", F.col("node")), "nodes")
-    texts = docs.select(text_node(text_column).alias("node"), F.col(text_column).alias("text"))
-    links, undecided = None, nodes
-    for together in range(1, ROUNDS + 1):
-        keyed = rows.stored(_band_keys(undecided, together), "bands")
-        new = rows.stored(_verified(_candidates(keyed), nodes, texts), "links")
+    bands = rows.stored(_bands(nodes), "bands")
+    links, labels = None, None
+    for turn in range(TURNS):
+        labelled = _labelled(bands, labels)
+        mixed = rows.stored(_mixed(labelled, turn), "mixed-buckets")
+        if turn == 0:
+            bands = labelled = rows.stored(labelled.join(mixed.select("key"), "key"), "shared-bands")
+            bands = bands.drop("component")
+            shared = labelled.select("node").distinct()
+            signed = rows.stored(nodes.join(shared, "node").select("node", "signature"), "shared-signatures")
+            texts = docs.select(text_node(text_column).alias("node"), F.col(text_column).alias("text")).join(shared, "node", "left_semi")
+            texts = rows.stored(texts.groupBy("node").agg(F.first("text").alias("text")), "shared-texts")
+            pairs = _led(labelled, mixed).union(_all_pairs(labelled, mixed))
+        elif mixed.where(F.col("size") > SMALL_BUCKET).isEmpty():
+            break
+        else:
+            pairs = _led(labelled, mixed)
+        new = rows.stored(_verified(pairs, signed, texts), "links")
         links = new if links is None else links.union(new)
         labels = components(links)
-        crowded = _mixed(_labelled(keyed, labels)).where(F.col("size") > SMALL_BUCKET)
-        crowded = rows.stored(keyed.join(crowded.select("key"), "key", "left_semi").select("node").distinct(), "crowded")
-        if crowded.isEmpty():
-            break
-        undecided = _labelled(nodes.join(crowded, "node", "left_semi"), labels)
     member = rows.stored(_labelled(drawn.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("node")).alias("node")), labels), "members")
     classes = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return member.join(classes, "component", "left").select(
