@@ -17,6 +17,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from seriesforge.llm import rows
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 Contents = tuple[tuple[int, int], ...]  # (length, copies) in the order they stand
 
@@ -50,10 +51,23 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # a mark after a letter is a token of its own
+            found = self[word[:-1]] + self[word[-1:]]
+        else:
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
         return found
 
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text; case doesn't matter but in the names of special tokens."""
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """One memory of words for all tasks that a Python worker runs."""
+    return WordIds(definition)
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -70,12 +84,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     size, end = 4 * capacity, np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(definition.value)
+        ids_of = word_ids(definition.value)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             owner, out = [], []
             for row, text in enumerate(batch.column(1).cast(pa.large_binary())):
-                ids = b"".join(map(ids_of.__getitem__, (text.as_py() or b"").split())) + end
+                ids = ids_of.encode(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), size)):
                     length = min(size, len(ids) - at) // 4
                     owner.append(row)
@@ -196,7 +210,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = pieces.sparkSession.sparkContext.broadcast(plan_sequences(count, capacity))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = by_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = pieces.join(before, ["part", "length"]).select(
+    numbered = pieces.join(before.hint("merge"), ["part", "length"]).select(
         "id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("number"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from seriesforge.llm import packing
 
 # Made-up texts with characters that tokenizers treat in special ways.
-TEXTS = [None, "", " ", "It's 42 o'clock", "Ünïcode é 漢字　x", "a\x0bb\x0cc\x1cd\x85e f", "<|endoftext|> said <|startoftext|>",
+TEXTS = [None, "", " ", "It's 42 o'clock", "Ünïcode é 漢字　x", "a\x0bb\x0cc\x1cd\x85e f", "<|endoftext|> said <|startoftext|>", "<|ENDOFTEXT|> Said. SO, é. x.. 3. I'm. it's, .", "A.B. c,d, E?. <|",
          "ΣΑΣ ΣΑΣ. \U0001f600\U0001f600", "\x00 ﻿ zero​width", "word " * 9000, "don't.we'll,they've\tI'm\r\nso"]
 
 
