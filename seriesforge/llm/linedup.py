@@ -129,7 +129,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     key, runs = rows.free_name(docs, "row_key"), rows.free_name(docs, runs_column or "runs")
     keyed = docs.withColumn(key, rows.row_key(id_column, text_column))
     found = rows.stored(repeated_runs(keyed, key, id_column, text_column), "repeated-runs").toDF(key, runs)
-    cut = keyed.join(found, key, "left").withColumn(text_column, _without(F.col(f"`{text_column}`"), F.col(runs)))
+    # The runs grow with the corpus, and their arrays take more memory than their files: never broadcast them.
+    cut = keyed.join(found.hint("merge"), key, "left").withColumn(text_column, _without(F.col(f"`{text_column}`"), F.col(runs)))
     return cut.select(*[F.col(f"`{c}`") for c in docs.columns], *([F.col(runs)] if runs_column else []))
 
 
