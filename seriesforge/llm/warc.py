@@ -70,15 +70,16 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
     """Write records to a new folder and return its manifest, one row per archive.
 
     records has the columns of RECORDS but record_type; a null payload makes a
-    revisit, which needs payload_bytes, payload_digest and refers_to.
+    revisit, which needs payload_digest and refers_to.
     """
     spark = records.sparkSession
     session.workers_can_import(spark)
-    n_shards = max(1, -(-rows.total_bytes(records, "payload") // SHARD_BYTES))
+    held = records.where("refers_to is null").agg(F.sum("payload_bytes")).first()[0] or 0  # reads no payload
+    n_shards = max(1, -(-held // SHARD_BYTES))
     order = F.xxhash64("record_id")
     shard = F.floor((order / F.lit(2.0**64) + 0.5) * n_shards).cast("long")
     dealt = records.select(F.least(shard, F.lit(n_shards - 1)).alias("shard"), order.alias("order"), "record_id", "target_uri", "payload", "payload_bytes", "payload_digest", "refers_to")
-    dealt = dealt.repartition(n_shards, "shard").sortWithinPartitions("shard", "order", "record_id")
+    dealt = dealt.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "order", "record_id")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
