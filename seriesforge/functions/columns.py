@@ -81,6 +81,7 @@ def circular_mean(c: str | Column, signed: bool) -> Column:
     a = F.degrees(F.atan2(s, k))
     if not signed:
         a = F.when(a < 0, a + 360.0).otherwise(a)
+        a = F.when(a >= 360.0, 0.0).otherwise(a)  # a tiny negative angle rounds up to 360
     return F.when(~((s == 0) & (k == 0)), a)
 
 

@@ -117,12 +117,12 @@ def pacf(minutes: DataFrame, column: str, max_lag: int = 20, block_size: int = P
 
 # MacKinnon (1994) response-surface coefficients for the ADF test with a
 # constant and one series: bounds of the statistic, the switch point, and the
-# polynomials for small and large p-values (the large one already scaled).
+# polynomials for small and large p-values.
 ADF_TAU_MAX = 2.74
 ADF_TAU_MIN = -18.83
 ADF_TAU_STAR = -1.61
 ADF_SMALL_P = [2.1659, 1.4412, 0.038269]
-ADF_LARGE_P = [1.7339, 0.93202 * 1e-1, -0.12745 * 1e-1, -0.010368 * 1e-2]
+ADF_LARGE_P = [1.7339, 0.93202, -0.12745, -0.010368]
 
 
 def mackinnon_p(stat: float) -> float:

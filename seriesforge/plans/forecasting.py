@@ -76,7 +76,8 @@ def balanced_weights(spark: SparkSession, root: str, w: int = W, v: int = V) ->
     n_folds = F.ceil((F.col("n") - w) / v)
     lo = F.greatest(F.lit(0), F.ceil((F.col("r") - w + 1) / v)).cast("long")
     hi = F.least(F.floor(F.col("r") / v), n_folds - 1).cast("long")
-    pairs = f.where(F.col("n") > w).select(BOAT, LABEL, F.explode(F.sequence(lo, hi)).alias("fold_id"))
+    # A sequence whose end is before its start would count down, so such rows go first.
+    pairs = f.where((F.col("n") > w) & (lo <= hi)).select(BOAT, LABEL, F.explode(F.sequence(lo, hi)).alias("fold_id"))
     counts = pairs.groupBy(BOAT, "fold_id", LABEL).agg(F.count(F.lit(1)).alias("n_class"))
     return counts.withColumn("weight", F.lit(float(w)) / (2.0 * F.col("n_class")))
 
@@ -136,7 +137,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Split-gain importance of each feature in each boat's last-fold boosted-tree model, top = 1."""
     m = final_models(features_for(spark, root), _run("gbt_balanced"))
     w = Window.partitionBy(BOAT)
-    scaled = m.withColumn("importance", F.col("weight") / F.max("weight").over(w))
+    scaled = m.withColumn("importance", F.try_divide("weight", F.max("weight").over(w)))
     rank = Window.partitionBy(BOAT).orderBy(F.col("importance").desc(), F.col("feature"))
     return scaled.select(BOAT, "feature", F.coalesce("importance", F.lit(0.0)).alias("importance"),
                          F.row_number().over(rank).cast("int").alias("rank"))

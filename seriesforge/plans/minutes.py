@@ -99,8 +99,7 @@ def lag_features(spark: SparkSession, root: str, cols: tuple[str, ...] = ("tws",
 
 def score_forecasts(df: DataFrame, by: list[str], label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """Confusion counts and metrics per group `by` plus an overall row (group columns null)."""
-    rows = df.where(F.col(label).isNotNull())
-    counts = rows.groupBy(*by).agg(*confusion_counts(label, prediction))
+    counts = df.groupBy(*by).agg(*confusion_counts(label, prediction))
     overall = counts.agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "tn", "fp", "fn", "tp")])
     for b in by:
         overall = overall.withColumn(b, F.lit(None).cast(df.schema[b].dataType))
@@ -288,8 +287,8 @@ def _pair_corr(x: str, y: str) -> F.Column:
     """Pearson correlation over rows where both are non-null; null under 2 rows or zero variance."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-    ok = (F.count_if(both) >= 2) & (F.var_pop(xv) > 0) & (F.var_pop(yv) > 0)
-    return F.struct(F.count_if(both).alias("n"), F.when(ok, F.corr(xv, yv)).alias("corr"))
+    corr = F.try_divide(F.covar_pop(xv, yv), F.sqrt(F.var_pop(xv)) * F.sqrt(F.var_pop(yv)))
+    return F.struct(F.count_if(both).alias("n"), corr.alias("corr"))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:

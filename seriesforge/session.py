@@ -2,13 +2,14 @@
 
 Intermediate tables go to the folder the cluster names in
 `spark.checkpoint.dir` (a shared file system on a cluster), so a lost
-executor never loses them.  A private default is set only when the session
-has none, as in local tests.
+executor never loses them.  A private default is set only for a local
+session that has none; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -19,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; a fresh temporary one only if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="seriesforge-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -41,15 +44,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local file-system checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def workers_can_import(spark: SparkSession) -> None:
     """Let Python workers started by this session import this package.
 

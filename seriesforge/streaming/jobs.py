@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -24,47 +25,63 @@ from ..operators.resample import bucket_aggregates
 from ..schema import ALERTS_SCHEMA, BOAT, CATEGORICAL, MINUTE, NUMERIC, POS, READING_COLUMNS, SENSOR_LOG_SCHEMA, SEQ, TIME
 from ..session import workers_can_import
 
-# Files taken per micro-batch: bounds batch size when a backlog has piled up.
-FILES_PER_BATCH = 1
 
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of `path` as a stream, oldest first, with an explicit schema.
+
+    files_per_batch bounds a micro-batch; without it a batch takes all files that have arrived.
+    """
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
+
+
+def dropped_late_rows(progress: StreamingQueryProgress) -> int:
+    """Rows that the watermark dropped in one batch."""
+    return sum(int(op["numRowsDroppedByWatermark"]) for op in progress["stateOperators"])
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Parquet files of `path` as a stream, oldest first, with an explicit schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, late_table: str | None = None) -> StreamingQuery:
+    """Start the query, process all available input, wait for it to finish.
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start the query, process all available input, wait for it to finish."""
+    late_table gets a row (batch_id, n_late) for each batch, with the rows that came too late.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:  # a query keeps only its latest reports, so they are gathered while it runs
+        ended = q.awaitTermination(1)
+        late |= {int(p["batchId"]): dropped_late_rows(p) for p in q.recentProgress}
     if q.exception() is not None:
         raise q.exception()
+    if late_table and late:
+        rows = SparkSession.active().createDataFrame(sorted(late.items()), "batch_id long, n_late long")
+        rows.write.mode("append").parquet(late_table)
     return q
 
 
-def ingest_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
+def ingest_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each new logger record once to the clean readings table.
 
     NaN codes read as null; a record (boat_id, seq) already seen in any earlier
     batch is not written again (the seen keys live in the state store).
     """
-    raw = file_stream(spark, landing, SENSOR_LOG_SCHEMA)
+    raw = file_stream(spark, landing, SENSOR_LOG_SCHEMA, files_per_batch)
     clean = nan_as_null(raw.select(*READING_COLUMNS)).dropDuplicates([BOAT, SEQ])
     writer = clean.writeStream.format("parquet").option("path", table).outputMode("append")
     return run_until_caught_up(writer, checkpoint)
 
 
 def minute_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  lateness: str = "2 minutes") -> StreamingQuery:
+                  lateness: str = "2 minutes", files_per_batch: int | None = None) -> StreamingQuery:
     """Per-boat minute rows of streamed readings, each emitted once its minute is final.
 
     A minute is final once the largest reading time seen is `lateness` past
-    its end; readings arriving later than that are dropped and counted
-    (numRowsDroppedByWatermark in the query progress).  Copies of a record
+    its end; readings arriving later than that are dropped, and counted by batch in
+    the table `{table}_late`.  Copies of a record
     are counted once: the de-duplication key includes the event time, so its
     state is evicted by the same watermark.
     """
-    raw = file_stream(spark, landing, SENSOR_LOG_SCHEMA)
+    raw = file_stream(spark, landing, SENSOR_LOG_SCHEMA, files_per_batch)
     clean = nan_as_null(raw.select(*READING_COLUMNS)).where(F.col(TIME).isNotNull())
     timed = clean.withColumn("_et", F.col(TIME).cast("timestamp")).withWatermark("_et", lateness)
     once = timed.dropDuplicates([BOAT, SEQ, "_et"])
@@ -72,20 +89,10 @@ def minute_stream(spark: SparkSession, landing: str, table: str, checkpoint: str
     rows = agg.select(BOAT, F.col("_w.start").cast("timestamp_ntz").alias(MINUTE), "first_ts", "n_readings",
                       *NUMERIC, *CATEGORICAL)
     writer = rows.writeStream.format("parquet").option("path", table).outputMode("append")
-    return run_until_caught_up(writer, checkpoint)
-
-
-def dropped_late_rows(q: StreamingQuery) -> int:
-    """Readings the watermark dropped, summed over the progress reports kept by the query."""
-    total = 0
-    for p in q.recentProgress:
-        report = p if isinstance(p, dict) else json.loads(p.json)
-        for op in report.get("stateOperators") or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+    return run_until_caught_up(writer, checkpoint, f"{table}_late")
 
 
-def alert_monitor_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
+def alert_monitor_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Running counts of distinct alerts per boat, model version and hour.
 
     Resent copies count once however far apart they arrive (alert ids seen are
@@ -94,7 +101,7 @@ def alert_monitor_stream(spark: SparkSession, landing: str, table: str, checkpoi
     the batch is replayed after a restart; `latest_counts` reads the newest
     totals per group.
     """
-    alerts = file_stream(spark, landing, ALERTS_SCHEMA).dropDuplicates(["alert_id"])
+    alerts = file_stream(spark, landing, ALERTS_SCHEMA, files_per_batch).dropDuplicates(["alert_id"])
     counts = alerts.groupBy(BOAT, "model_version", F.date_trunc("hour", "minute_ts").cast("timestamp_ntz").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
         F.count_if(F.col("alert") == 1).alias("n_raised"),
@@ -150,15 +157,15 @@ def stateful_lags(rows: DataFrame, keep: list[str], cols: list[str], n: int) ->
 
 
 def lag_stream(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
-               cols: list[str], n: int = 3) -> StreamingQuery:
+               cols: list[str], n: int = 3, files_per_batch: int | None = None) -> StreamingQuery:
     """Each arriving minute row (boat_id, minute, pos, ...) with lags 1..n of `cols`."""
-    lagged = stateful_lags(file_stream(spark, landing, schema), [BOAT, MINUTE], cols, n)
+    lagged = stateful_lags(file_stream(spark, landing, schema, files_per_batch), [BOAT, MINUTE], cols, n)
     writer = lagged.writeStream.format("parquet").option("path", table).outputMode("append")
     return run_until_caught_up(writer, checkpoint)
 
 
 def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models: str, table: str,
-                   checkpoint: str, n_lags: int = 3) -> StreamingQuery:
+                   checkpoint: str, n_lags: int = 3, files_per_batch: int | None = None) -> StreamingQuery:
     """Tack probability and alert for each arriving minute row with complete features.
 
     Features are built as for the batch forecast (angle encodings of the
@@ -172,7 +179,7 @@ def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models
 
     spec = FeatureSpec()
     base = spec.base_features()
-    encoded = encode(file_stream(spark, landing, schema), spec, with_label=False)
+    encoded = encode(file_stream(spark, landing, schema, files_per_batch), spec, with_label=False)
     lagged = stateful_lags(encoded, [BOAT, MINUTE, POS, *base], base, n_lags)
     names = spec.feature_names(n_lags)
 
