@@ -34,7 +34,7 @@ SMALL_BUCKET = 8
 #: Leaders that a large bucket gets, one after another, as long as its nodes aren't all linked.
 TURNS = 4
 #: Pairs whose signatures agree in fewer places aren't compared exactly.  At a
-#: similarity of 0.8, fewer than one pair in 10,000,000 falls below.
+#: similarity of 0.8, fewer than one pair in 1,000,000 falls below.
 LEAST_AGREEING = 44
 
 
@@ -216,7 +216,8 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """One row (doc_id, class_id, class_size) for every row of docs.
 
     Documents share a class if a chain of similarities of 0.8 or more leads
-    from one to the other.  class_id is the smallest doc_id of the class.  Null
+    from one to the other.  In buckets of more than SMALL_BUCKET texts, a link
+    between two texts that are both unlike every leader can be missed.  class_id is the smallest doc_id of the class.  Null
     and empty texts have no shingles: each such document is its own class, as
     is every document without a near copy.
     """
