@@ -70,21 +70,32 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
     """Write records to a new folder and return its manifest, one row per archive.
 
     records has the columns of RECORDS but record_type; a null payload makes a
-    revisit, which needs payload_digest and refers_to.
+    revisit, which needs payload_digest and refers_to.  Of rows with the same
+    record_id one is written, a revisit if there is any.
+
+    Records are compressed before they are dealt to shards, so a payload moves
+    once and in the size that it has in the archive.
     """
     spark = records.sparkSession
     session.workers_can_import(spark)
     held = records.where("refers_to is null").agg(F.sum("payload_bytes")).first()[0] or 0  # reads no payload
     n_shards = max(1, -(-held // SHARD_BYTES))
     order = F.xxhash64("record_id")
-    shard = F.floor((order / F.lit(2.0**64) + 0.5) * n_shards).cast("long")
-    dealt = records.select(F.least(shard, F.lit(n_shards - 1)).alias("shard"), order.alias("order"), "record_id", "target_uri", "payload", "payload_bytes", "payload_digest", "refers_to")
-    dealt = dealt.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "order", "record_id")
+    shard = F.least(F.floor((order / F.lit(2.0**64) + 0.5) * n_shards).cast("long"), F.lit(n_shards - 1))
+    plain = records.select(shard.alias("shard"), order.alias("order"), "record_id", "target_uri", "payload", "payload_bytes", "payload_digest", "refers_to")
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = pa.array([encode(row, date) for part in range(0, len(batch), 100) for row in batch.slice(part, 100).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column("payload").is_valid(), data], ["shard", "order", "record_id", "is_full", "data"])
+
+    dealt = plain.mapInArrow(compress, "shard long, order long, record_id string, is_full boolean, data binary")
+    dealt = dealt.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "order", "record_id", "is_full")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        out, done = None, []
+        out, done, last = None, [], None
 
         def close() -> None:
             out["stream"].close()
@@ -99,6 +110,9 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["record_id"] == last:
+                    continue
+                last = row["record_id"]
                 if out and (out["shard"] != row["shard"] or out["bytes"] >= archive_bytes):
                     close()
                     out = {"shard": row["shard"], "number": out["number"] + 1 if out["shard"] == row["shard"] else 0}
@@ -109,7 +123,7 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
                     out |= {"temporary": temporary, "stream": store.open_output_stream(f"{root}/{temporary}", compression=None), "sha1": hashlib.sha1(), "bytes": 0, "records": 0}
                     add(_record({"WARC-Type": "warcinfo", "WARC-Record-ID": f"<urn:archive:{row['shard']}:{out['number']}>", "WARC-Date": date,
                                  "Content-Type": "application/warc-fields"}, f"software: {SOFTWARE}\r\nformat: WARC File Format 1.1\r\n".encode()), False)
-                add(encode(row, date))
+                add(row["data"])
         if out:
             close()
         columns = list(zip(*done)) or [[]] * 7
@@ -180,27 +194,35 @@ def page_records(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
     """Records for pages (page_id, url, html), each payload held once.
 
     Of pages with equal payloads of at least least_revisit_bytes, the one with
-    the largest page_id holds it; smaller payloads are written each time.  Only
-    digests are compared, and rows that repeat in full are counted and dealt
-    out again, so neither a common payload nor a common row meets in one task.
+    the largest page_id holds it; smaller payloads are written each time.
+
+    Every page gives a full record, and those that don't hold their payload also
+    a revisit, which takes the full one's place in the archive.  So only digests
+    are compared, and no payload waits for the others like it.  Rows that repeat
+    in full are counted and dealt out again.
     """
     html = F.coalesce("html", F.lit(""))
-    plain = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"))
-    copies = plain.groupBy("page_id", "url", "sha1", F.octet_length("html").cast("long").alias("payload_bytes")).agg(F.count("*").alias("n"))
-    copies = rows.stored(copies, "page-copies")
-    holder = copies.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("holder"))
+    plain = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"), F.octet_length(html).cast("long").alias("payload_bytes"))
     record_id = lambda page, url, copy: F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("-")), F.col("sha1"), F.hex(F.xxhash64(url)), copy)
+    own_id = record_id(F.col("page_id"), F.col("url"), F.col("copy").cast("string"))
+    null = F.lit(None).cast("string")
+
+    def full(each: DataFrame) -> DataFrame:
+        return each.select(own_id.alias("record_id"), F.col("url").alias("target_uri"), F.encode("html", "UTF-8").alias("payload"),
+                           "payload_bytes", null.alias("payload_digest"), null.alias("refers_to"))
+
+    large = plain.where(F.col("payload_bytes") >= least_revisit_bytes)
+    copies = rows.stored(large.groupBy("page_id", "url", "sha1", "payload_bytes").agg(F.count("*").alias("n")), "page-copies")
+    holder = copies.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("holder"), F.sum("n").alias("alike")).where("alike > 1")
     each = copies.join(holder, "sha1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
-    holds = (F.col("payload_bytes") < least_revisit_bytes) | ((F.col("copy") == 1) & (F.struct("page_id", "url") == F.col("holder")))
-    each = each.select("sha1", "url", "payload_bytes", holds.alias("holds"), record_id(F.col("page_id"), F.col("url"), F.col("copy").cast("string")).alias("record_id"),
-                       record_id(F.col("holder.page_id"), F.col("holder.url"), F.lit("1")).alias("holder_id"))
-    payloads = plain.groupBy("sha1").agg(F.first("html").alias("html"))
-    full = each.where("holds").join(payloads, "sha1").select("record_id", F.col("url").alias("target_uri"), F.encode("html", "UTF-8").alias("payload"),
-                                                             "payload_bytes", F.lit(None).cast("string").alias("payload_digest"), F.lit(None).cast("string").alias("refers_to"))
-    base32 = _base32(F.col("sha1"))
-    again = each.where(~F.col("holds")).select("record_id", F.col("url").alias("target_uri"), F.lit(None).cast("binary").alias("payload"),
-                                               "payload_bytes", base32.alias("payload_digest"), F.col("holder_id").alias("refers_to"))
-    return full.unionByName(again)
+    again = each.where((F.col("copy") > 1) | ~F.struct("page_id", "url").eqNullSafe(F.col("holder"))).select(
+        own_id.alias("record_id"), F.col("url").alias("target_uri"), F.lit(None).cast("binary").alias("payload"), "payload_bytes",
+        _base32(F.col("sha1")).alias("payload_digest"), record_id(F.col("holder.page_id"), F.col("holder.url"), F.lit("1")).alias("refers_to"))
+    found = full(large.withColumn("copy", F.lit(1))).unionByName(again)
+    if least_revisit_bytes == 0:
+        return found
+    small = plain.where(F.col("payload_bytes") < least_revisit_bytes).groupBy(plain.columns).agg(F.count("*").alias("n"))
+    return found.unionByName(full(small.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))))
 
 
 def _base32(digest: Column) -> Column:

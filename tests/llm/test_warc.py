@@ -43,6 +43,14 @@ def test_same_archives_on_every_run_and_rolling(spark):
     assert runs[0] == runs[1] and len(runs[0]) > 3
 
 
+def test_small_payloads_are_written_each_time(spark):
+    pages = spark.createDataFrame([(1, "u", "ab"), (1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
+    folder = session.new_folder(spark, "warc-test")
+    warc.write_archives(warc.page_records(pages, least_revisit_bytes=3), folder)
+    found = warc.read_archives(spark, folder).groupBy("payload_bytes", "record_type").count().collect()
+    assert sorted(map(tuple, found)) == [(2, "response", 3), (3, "response", 1), (3, "revisit", 2)]
+
+
 def test_no_pages(spark):
     folder = session.new_folder(spark, "warc-test")
     warc.write_archives(warc.page_records(spark.createDataFrame([], "page_id long, url string, html string")), folder)
