@@ -20,6 +20,7 @@ from ..functions.columns import (
     trunc_minute,
 )
 from ..operators.clean import filled_readings
+from ..operators.correlation import pair_correlations
 from ..operators.episodes import context_rows, episodes
 from ..operators.features import label_ahead, lag_columns
 from ..operators.ordered import TIME_BLOCK_SECONDS, forward_fill, previous_row
@@ -137,7 +138,12 @@ def overlay_rescale(spark: SparkSession, root: str, cols: tuple[str, ...] = ("so
 def tack_speed_loss(spark: SparkSession, root: str) -> DataFrame:
     """Mean sos before each tack, minimum during it, mean after, and the loss before - minimum."""
     m = shared_minute_table(spark, root, [BOAT, POS, MINUTE, LABEL, "sos"])
-    ctx = context_rows(m, episodes(m))
+    return speed_loss(m, episodes(m))
+
+
+def speed_loss(m: DataFrame, tacks: DataFrame) -> DataFrame:
+    """The same for given minute rows and their episodes."""
+    ctx = context_rows(m, tacks)
     before = F.col(POS) < F.col("start_pos")
     during = (F.col(POS) >= F.col("start_pos")) & (F.col(POS) < F.col("end_pos"))
     after = F.col(POS) >= F.col("end_pos")
@@ -283,34 +289,61 @@ def sensor_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFram
 CORR_COLUMNS = NUMERIC + CATEGORICAL
 
 
-def _pair_corr(x: str, y: str) -> F.Column:
-    """Pearson correlation over rows where both are non-null; null under 2 rows or zero variance."""
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-    corr = F.try_divide(F.covar_pop(xv, yv), F.sqrt(F.var_pop(xv)) * F.sqrt(F.var_pop(yv)))
-    return F.struct(F.count_if(both).alias("n"), corr.alias("corr"))
-
-
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Lower triangle (diagonal included) of pairwise-complete Pearson correlations, fleet-wide."""
-    m = minute_table(spark, root)
-    pairs = [(CORR_COLUMNS[i], CORR_COLUMNS[j]) for i in range(len(CORR_COLUMNS)) for j in range(i + 1)]
-    wide = m.agg(*[_pair_corr(x, y).alias(f"{x}__{y}") for x, y in pairs])
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(f"{x}__{y}.n").alias("n"),
-                 F.col(f"{x}__{y}.corr").alias("corr"))
-        for x, y in pairs
-    ])).alias("p")).select("p.*")
-    return long.withColumn("abs_corr", F.abs("corr"))
+    m = shared_minute_table(spark, root, CORR_COLUMNS)
+    return pair_correlations(m, CORR_COLUMNS).withColumn("abs_corr", F.abs("corr"))
 
 
 def label_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of each sensor with the label, ranked from most positive to most negative."""
-    m = minute_table(spark, root)
-    cols = NUMERIC + ["mode_pilote"]
-    wide = m.agg(*[_pair_corr(c, LABEL).alias(c) for c in cols])
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.corr").alias("corr")) for c in cols
-    ])).alias("p")).select("p.*")
+    m = shared_minute_table(spark, root, CORR_COLUMNS)
+    pairs = pair_correlations(m, CORR_COLUMNS).where((F.col("var_x") == LABEL) & (F.col("var_y") != LABEL))
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("column_name"))
-    return long.withColumn("rank", F.row_number().over(w))
+    return pairs.select(F.col("var_y").alias("column_name"), "corr").withColumn("rank", F.row_number().over(w))
+
+
+def label_overlay_series(spark: SparkSession, root: str) -> DataFrame:
+    """The label rescaled to each sensor's whole range in the boat's series, one row per minute and sensor."""
+    sensors = [*NUMERIC, "mode_pilote"]
+    m = shared_minute_table(spark, root, [BOAT, MINUTE, LABEL, *sensors])
+    bounds = m.groupBy(BOAT).agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(f"{c}_range") for c in sensors])
+    each = [F.struct(F.lit(c).alias("sensor"), F.col(c).alias("value"),
+                     ((F.col(f"{c}_range.hi") - F.col(f"{c}_range.lo")) * F.col(LABEL) + F.col(f"{c}_range.lo")).alias("label_scaled")) for c in sensors]
+    return m.join(bounds, BOAT).select(BOAT, MINUTE, F.inline(F.array(*each)))
+
+
+# Reference SQL (DuckDB dialect) stating what the minute-table jobs return.
+
+_FILLED = [TIME, *NUMERIC, *CATEGORICAL]
+
+MINUTE_TABLE_SQL = f"""
+WITH readings AS (
+  SELECT DISTINCT boat_id, seq, date_time, {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in NUMERIC + CATEGORICAL)}
+  FROM sensor_log),
+filled AS (
+  SELECT boat_id, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED)}
+  FROM readings WINDOW w AS (PARTITION BY boat_id ORDER BY seq ROWS UNBOUNDED PRECEDING)),
+by_minute AS (
+  SELECT boat_id, date_trunc('minute', date_time) AS minute, min(date_time) AS first_ts, count(*) AS n_readings,
+         {", ".join(f"avg({c}) AS {c}" for c in NUMERIC)}, {", ".join(f"histogram({c}) AS {c}_counts" for c in CATEGORICAL)}
+  FROM filled WHERE date_time IS NOT NULL GROUP BY 1, 2)
+SELECT boat_id, minute, row_number() OVER (PARTITION BY boat_id ORDER BY minute) - 1 AS pos, first_ts, n_readings, {", ".join(NUMERIC)},
+       {", ".join(f"map_keys({c}_counts)[list_position(map_values({c}_counts), list_max(map_values({c}_counts)))] AS {c}" for c in CATEGORICAL)}
+FROM by_minute
+"""
+
+LABEL_OVERLAY_SERIES_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT boat_id, minute, tacking, '{c}' AS sensor, {c} AS value FROM m" for c in [*NUMERIC, "mode_pilote"])})
+SELECT boat_id, minute, sensor, value,
+       (max(value) OVER w - min(value) OVER w) * tacking + min(value) OVER w AS label_scaled
+FROM long WINDOW w AS (PARTITION BY boat_id, sensor)
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{x}' AS var_x, '{y}' AS var_y, count(*) AS n, CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END AS corr, abs(corr) AS abs_corr "
+    f"FROM m WHERE {x} IS NOT NULL AND {y} IS NOT NULL" for i, x in enumerate(CORR_COLUMNS) for y in CORR_COLUMNS[: i + 1])}
+"""

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesforge.functions.columns import circular_mean
+from seriesforge.operators.correlation import pair_correlations
 from seriesforge.operators.tsa import mackinnon_p
 from seriesforge.plans import forecasting
-from seriesforge.plans.minutes import _pair_corr, score_forecasts
+from seriesforge.plans.minutes import score_forecasts
 from seriesforge.schema import SENSOR_LOG_SCHEMA
 from seriesforge.session import new_folder
 from seriesforge.streaming import jobs
@@ -18,9 +19,10 @@ from seriesforge.streaming import jobs
 
 def test_correlation_of_a_constant_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, 6.0), (None, 5.0, 1.0)], "x double, c double, y double")
-    row = df.agg(_pair_corr("x", "c").alias("constant"), _pair_corr("x", "y").alias("line")).first()
-    assert row["constant"]["corr"] is None and row["constant"]["n"] == 3
-    assert row["line"]["corr"] == pytest.approx(1.0)
+    pair = {(r["var_x"], r["var_y"]): r for r in pair_correlations(df.repartition(3), ["x", "c", "y"]).collect()}
+    assert len(pair) == 6 and pair["c", "x"]["corr"] is None and pair["c", "x"]["n"] == 3
+    assert pair["y", "x"]["corr"] == pytest.approx(1.0)
+    assert all(r["corr"] is None and r["n"] == 0 for r in pair_correlations(df.limit(0), ["x", "y"]).collect())
 
 
 def test_mean_around_north_is_below_360(spark):
