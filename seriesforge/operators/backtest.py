@@ -11,13 +11,15 @@ task (`applyInPandas`), one model per fold, from scratch.
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import workers_can_import
@@ -40,12 +42,16 @@ class RunConfig:
     params: dict = field(default_factory=dict)
 
 
+#: Models that one task fits at most; the rows of a chunk are read again for the next one.
+MOST_FOLDS = 64
+
+
 def folds_per_chunk(train_window: int, valid_window: int) -> int:
-    """K so that a chunk's K*v validation rows roughly match its W training rows."""
-    return max(1, math.ceil(train_window / valid_window))
+    """K so that a chunk's K*v validation rows roughly match its W training rows, within MOST_FOLDS."""
+    return min(MOST_FOLDS, max(1, math.ceil(train_window / valid_window)))
 
 
-def chunk_rows(features: DataFrame, run: RunConfig, keys: list[str]) -> DataFrame:
+def chunk_rows(features: DataFrame, run: RunConfig) -> DataFrame:
     """Assign each feature row to every chunk of K folds that needs it (train or validate)."""
     w, v = run.train_window, run.valid_window
     span = folds_per_chunk(w, v) * v
@@ -88,20 +94,17 @@ def _empty(dtypes: dict[str, str]) -> pd.DataFrame:
 FORECAST_SCHEMA = "run_id long, boat_id long, minute timestamp_ntz, pos long, fold_id long, tacking double, prediction double"
 
 
-def run_backtests(features: DataFrame, runs: list[RunConfig]) -> DataFrame:
+def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
     """Forecast rows of every run: one row per validation row, prediction 0/1.
 
-    `features` must hold run_id, boat_id, minute, pos, r, n (feature rows of
-    the boat in that run), tacking and the feature columns the runs name.
+    Each run comes with its feature table: boat_id, minute, pos, r, n (feature
+    rows of the boat), tacking and the feature columns that the run names.  The
+    features travel as one array, so runs of any width share a table.
     """
-    by_id = {r.run_id: r for r in runs}
-    parts = []
-    for run in runs:
-        sub = features.where(F.col("run_id") == run.run_id)
-        parts.append(chunk_rows(sub, run, ["run_id", BOAT]))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    by_id = {run.run_id: run for run, _ in runs}
+    parts = [chunk_rows(features.select(F.lit(run.run_id).cast("long").alias("run_id"), BOAT, MINUTE, POS, "r", "n", LABEL,
+                                        F.array(*run.features).alias("_x")), run) for run, features in runs]
+    rows = reduce(DataFrame.union, parts)
 
     def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         run = by_id[int(pdf["run_id"].iloc[0])]
@@ -111,7 +114,7 @@ def run_backtests(features: DataFrame, runs: list[RunConfig]) -> DataFrame:
         n = int(pdf["n"].iloc[0])
         pdf = pdf.sort_values("r")
         r = pdf["r"].to_numpy()
-        x = pdf[list(run.features)].to_numpy(dtype=float)
+        x = np.stack(pdf["_x"].to_numpy())
         y = pdf[LABEL].to_numpy(dtype=float)
         n_folds = max(0, math.ceil((n - w) / v))
         out = []
@@ -142,7 +145,7 @@ def fold_bounds(features: DataFrame, names: list[str], train_window: int, valid_
     sliding min/max per chunk.
     """
     run = RunConfig(0, "logreg", tuple(names), train_window, valid_window)
-    rows = chunk_rows(features.withColumn("run_id", F.lit(0)), run, ["run_id", BOAT])
+    rows = chunk_rows(features.select(BOAT, "r", "n", *names), run)
     w, v = train_window, valid_window
     k = folds_per_chunk(w, v)
 
@@ -176,19 +179,27 @@ def fold_bounds(features: DataFrame, names: list[str], train_window: int, valid_
 
 
 def final_models(features: DataFrame, run: RunConfig) -> DataFrame:
-    """Fit each boat's last fold (the deployed model) and return it serialised with its
-    importances or coefficients: boat_id, feature, weight, model."""
+    """Importance or coefficient of each feature in the model of each boat's last fold: boat_id, feature, weight."""
     w, v = run.train_window, run.valid_window
     last = F.greatest(F.ceil((F.col("n") - w) / v) - 1, F.lit(-1))
     rows = features.where(F.col("n") > w).where(
         (F.col("r") >= last * v) & (F.col("r") < last * v + w)
     )
-    return fit_windows(rows, run)
+    names = F.array(*[F.lit(f) for f in run.features])
+    return fit_windows(rows, run).select(BOAT, F.explode(F.map_from_arrays(names, "weights")).alias("feature", "weight"))
+
+
+MODEL_SCHEMA = f"{BOAT} long, max_pos long, config string, weights array<double>, model binary"
 
 
 def fit_windows(rows: DataFrame, run: RunConfig) -> DataFrame:
-    """Fit one model per boat on the given rows; one output row per feature with the
-    model's split-gain importance (trees) or coefficient (logistic regression)."""
+    """Fit one model per boat on the given rows.
+
+    One row per boat: last training position, configuration as JSON, split-gain
+    importance (trees) or coefficient (logistic regression) of each feature, and
+    the model with its scaling bounds, serialised.
+    """
+    config = json.dumps(asdict(run))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         boat = int(pdf[BOAT].iloc[0])
@@ -197,17 +208,20 @@ def fit_windows(rows: DataFrame, run: RunConfig) -> DataFrame:
         _, _, (m, lo, hi) = _fit_predict(run.model, run, x, y, x[:0])
         weight = m.coef if run.model == "logreg" else m.importance
         blob = pickle.dumps((m, lo, hi, list(run.features)))
-        return pd.DataFrame({
-            BOAT: boat,
-            "feature": list(run.features),
-            "weight": np.asarray(weight, dtype=float),
-            "max_pos": int(pdf[POS].max()),
-            "model": [blob] * len(run.features),
-        })
-
-    schema = f"{BOAT} long, feature string, weight double, max_pos long, model binary"
+        return pd.DataFrame({BOAT: [boat], "max_pos": [int(pdf[POS].max())], "config": [config],
+                             "weights": [np.asarray(weight, dtype=float)], "model": [blob]})
+
     workers_can_import(rows.sparkSession)
-    return rows.groupBy(BOAT).applyInPandas(fit, schema)
+    return rows.groupBy(BOAT).applyInPandas(fit, MODEL_SCHEMA)
+
+
+def save_models(models: DataFrame, path: str) -> None:
+    """Store one model per boat; saving again replaces the models of the boats given and leaves the others."""
+    (models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BOAT).parquet(path))
+
+
+def saved_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)
 
 
 def score_with_models(rows: DataFrame, models: DataFrame, block_size: int = 1 << 14) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import classification_metrics, confusion_counts, fbeta, micros_between
+from ..functions.columns import classification_metrics, confusion_counts, fbeta, micros_between, safe_ratio
+from ..operators.ordered import running_sum
+from ..operators.quantiles import sorted_blocks
 from ..schema import BOAT, LABEL, MINUTE
+from ..session import new_folder
 from ..sources import tables
+from .minutes import MINUTE_TABLE_SQL, minute_table
 
 ALERT_COLUMNS = ["alert_id", "boat_id", "minute_ts", "issued_at", "model_version", "score", "alert"]
 
@@ -21,9 +25,12 @@ def deduplicated_alerts(spark: SparkSession, root: str) -> DataFrame:
     return dedup_alerts(tables.alerts(spark, root))
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Write the clean alerts table (parquet)."""
-    alerts.write.mode("errorifexists").parquet(path)
+def stored_alerts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the clean alerts table, replacing an earlier one at path, and read it from there."""
+    clean = deduplicated_alerts(spark, root)
+    path = path or new_folder(spark, "alerts")
+    clean.write.mode("overwrite").parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
 
 
 def alert_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +48,6 @@ def alert_latency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_label(spark: SparkSession, root: str, alerts: DataFrame) -> DataFrame:
-    from .minutes import minute_table
-
     m = minute_table(spark, root).select(BOAT, F.col(MINUTE).alias("minute_ts"), LABEL).where(F.col(LABEL).isNotNull())
     return alerts.join(m, [BOAT, "minute_ts"], "inner")
 
@@ -71,7 +76,33 @@ def rounded_score_error(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the clean-up and latency jobs return.
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """Confusion counts, precision, recall and F2 at every score that a model version gave.
+
+    scored has (model_version, score, tacking), without nulls.  An alert is
+    raised where the score reaches the threshold.  `best` marks the highest F2 of
+    a version, at a tie the highest threshold.
+    """
+    by, step = ["model_version"], "_step"
+    counts = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("n_tacking"))
+    falling = sorted_blocks(counts.withColumn("_down", -F.col("threshold")), [*by, "_down"], step)
+    hits = running_sum(falling, by, ["_down"], step, F.col("n_tacking"), "tp", total="all_tacking")
+    curve = running_sum(hits, by, ["_down"], step, F.col("n"), "raised", total="all")
+    tp, fp, fn = F.col("tp"), F.col("raised") - F.col("tp"), F.col("all_tacking") - F.col("tp")
+    curve = curve.select(*by, "threshold", (F.col("all") - F.col("raised") - fn).alias("tn"), fp.alias("fp"), fn.alias("fn"), "tp",
+                         safe_ratio(tp, tp + fp).alias("precision"), safe_ratio(tp, tp + fn).alias("recall"), fbeta(tp, fp, fn, 2.0).alias("f2"))
+    top = curve.groupBy(*by).agg(F.max(F.struct("f2", "threshold")).alias("_top"))
+    return curve.join(top, by).withColumn("best", F.col("threshold") == F.col("_top.threshold")).drop("_top")
+
+
+def alert_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How precision, recall and F2 of the on-board models change with the alert threshold."""
+    a = deduplicated_alerts(spark, root).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    return threshold_curve(_with_label(spark, root, a))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs return.
 
 DEDUPLICATED_ALERTS_SQL = """
 SELECT DISTINCT alert_id, boat_id, minute_ts, issued_at, model_version, score, alert FROM alerts
@@ -85,3 +116,16 @@ SELECT boat_id, model_version, day, count(*) AS n, avg(lead) AS mean_lead, min(l
        max(lead) AS max_lead, count(*) FILTER (WHERE lead < 0) AS n_late
 FROM l GROUP BY boat_id, model_version, day
 """
+
+ALERT_THRESHOLD_CURVE_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL}),
+a AS (SELECT model_version, score, tacking FROM (SELECT DISTINCT * FROM alerts) x JOIN m ON m.boat_id = x.boat_id AND m.minute = x.minute_ts
+      WHERE score IS NOT NULL AND NOT isnan(score) AND tacking IS NOT NULL),
+t AS (SELECT DISTINCT model_version, score AS threshold FROM a),
+c AS (SELECT t.model_version, threshold, count(*) FILTER (WHERE score < threshold AND tacking = 0) AS tn, count(*) FILTER (WHERE score >= threshold AND tacking = 0) AS fp,
+             count(*) FILTER (WHERE score < threshold AND tacking = 1) AS fn, count(*) FILTER (WHERE score >= threshold AND tacking = 1) AS tp
+      FROM t JOIN a USING (model_version) GROUP BY ALL),
+r AS (SELECT *, tp / (tp + fp) AS precision, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+             CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END AS f2 FROM c)
+SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY f2 DESC, threshold DESC) = 1 AS best FROM r
+"""

@@ -17,6 +17,8 @@ from ..operators.backtest import (
     final_models,
     fit_windows,
     fold_bounds,
+    saved_models,
+    save_models,
     run_backtests,
     score_with_models,
 )
@@ -31,16 +33,16 @@ W, V, LAGS = 1080, 20, 3
 DEFAULT = FeatureSpec()
 
 
-def minutes_for(spark: SparkSession, root: str, spec: FeatureSpec) -> DataFrame:
+def minutes_for(spark: SparkSession, root: str, spec: FeatureSpec, log: str = "sensor_log", width_seconds: int = 60) -> DataFrame:
     """Minute table with the columns a feature spec needs."""
-    return build_minute_table(filled_readings(tables.sensor_log(spark, root)), numeric=spec.minute_numeric(),
+    return build_minute_table(filled_readings(tables.read_table(spark, root, log)), width_seconds, numeric=spec.minute_numeric(),
                               categorical=CATEGORICAL)
 
 
 def features_for(spark: SparkSession, root: str, spec: FeatureSpec = DEFAULT, n_lags: int = LAGS,
-                 horizon: int = 0, with_label: bool = True) -> DataFrame:
+                 horizon: int = 0, with_label: bool = True, log: str = "sensor_log") -> DataFrame:
     """The feature table of a spec, materialised in the shared checkpoint folder."""
-    return cut_lineage(feature_table(minutes_for(spark, root, spec), spec, n_lags, with_label, horizon))
+    return cut_lineage(feature_table(minutes_for(spark, root, spec, log), spec, n_lags, with_label, horizon))
 
 
 def fold_table(spark: SparkSession, root: str, w: int = W, v: int = V) -> DataFrame:
@@ -82,9 +84,15 @@ def balanced_weights(spark: SparkSession, root: str, w: int = W, v: int = V) ->
     return counts.withColumn("weight", F.lit(float(w)) / (2.0 * F.col("n_class")))
 
 
-def _single(spark: SparkSession, root: str, run: RunConfig, n_lags: int = LAGS) -> DataFrame:
-    f = features_for(spark, root, n_lags=n_lags).withColumn("run_id", F.lit(run.run_id).cast("long"))
-    return run_backtests(f, [run]).drop("run_id")
+def _single(spark: SparkSession, root: str, run: RunConfig) -> DataFrame:
+    """Run a backtest, write its forecasts, and read them from there."""
+    return stored_forecasts(run_backtests([(run, features_for(spark, root))]), new_folder(spark, "backtest")).drop("run_id")
+
+
+def stored_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
+    """Write forecasts by run, replacing these runs only; the result has all runs of the path."""
+    write_run_partition(forecasts, path)
+    return forecasts.sparkSession.read.schema(forecasts.schema).parquet(path).select(*forecasts.columns)
 
 
 def _run(model: str, run_id: int = 0, **kw) -> RunConfig:
@@ -116,15 +124,12 @@ def write_forecasts(spark: SparkSession, root: str, run_id: int = 1, path: str |
 
     Rerunning replaces only that run's partition; other runs stay.
     """
-    rows = backtest_gbt_balanced(spark, root)
-    times = features_for(spark, root).select(BOAT, MINUTE, "first_ts")
-    out = rows.join(times, [BOAT, MINUTE]).select(
+    features = features_for(spark, root)
+    times = features.select(BOAT, MINUTE, "first_ts")
+    out = run_backtests([(_run("gbt_balanced"), features)]).join(times, [BOAT, MINUTE]).select(
         F.lit(run_id).cast("long").alias("run_id"), BOAT, MINUTE, "first_ts", F.col("prediction").alias("tacking_pred")
     )
-    target = path or new_folder(spark, "forecasts")
-    write_run_partition(out, target)
-    return spark.read.schema(out.schema).parquet(target).where(F.col("run_id") == run_id).select(
-        "run_id", BOAT, MINUTE, "first_ts", "tacking_pred")
+    return stored_forecasts(out, path or new_folder(spark, "forecasts")).where(F.col("run_id") == run_id)
 
 
 def write_run_partition(df: DataFrame, path: str) -> None:
@@ -157,15 +162,29 @@ def coefficient_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFram
     return t.unionByName(b)
 
 
-def train_deployment_models(spark: SparkSession, root: str, w: int = W) -> DataFrame:
+def train_deployment_models(spark: SparkSession, root: str, w: int = W, log: str = "sensor_log") -> DataFrame:
     """Fit each boat's boosted-tree model (balanced weights) on its first w labelled feature rows."""
-    f = features_for(spark, root).where(F.col("n") >= w).where(F.col("r") < w)
+    f = features_for(spark, root, log=log).where(F.col("n") >= w).where(F.col("r") < w)
     return fit_windows(f, _run("gbt_balanced"))
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Store one serialised model per boat (parquet, boat_id, model, max_pos)."""
-    models.select(BOAT, "model", "max_pos").dropDuplicates([BOAT]).write.mode("errorifexists").parquet(path)
+def deploy_forecast_model(spark: SparkSession, root: str, run: RunConfig | None = None, path: str | None = None,
+                          log: str = "passage_log") -> DataFrame:
+    """Fit a configuration on each boat's latest training window, save the models, and check what was saved.
+
+    f2 is that of the loaded model on its own training rows.  Boats with fewer
+    rows than a window get no model.  Without `run`, boosted trees with balanced
+    weights are fitted on 1080 minutes.
+    """
+    run = run or _run("gbt_balanced")
+    w = run.train_window
+    latest = features_for(spark, root, log=log).where((F.col("n") >= w) & (F.col("r") >= F.col("n") - w))
+    path = path or new_folder(spark, "deployed-models")
+    save_models(fit_windows(latest, run), path)
+    scored = score_with_models(latest, saved_models(spark, path)).join(latest.select(BOAT, MINUTE, LABEL), [BOAT, MINUTE])
+    counts = scored.groupBy(BOAT).agg(F.min(MINUTE).alias("train_from"), F.max(MINUTE).alias("train_to"), *confusion_counts(LABEL, "prediction"))
+    return counts.select(BOAT, "train_from", "train_to", F.col("n").alias("n_train"), (F.col("tp") + F.col("fn")).alias("n_tacking"),
+                         fbeta(F.col("tp"), F.col("fp"), F.col("fn"), 2.0).alias("f2"))
 
 
 def score_unlabelled(spark: SparkSession, root: str, w: int = W, model_path: str | None = None) -> DataFrame:
@@ -173,10 +192,13 @@ def score_unlabelled(spark: SparkSession, root: str, w: int = W, model_path: str
     models = train_deployment_models(spark, root, w)
     target = model_path or new_folder(spark, "models")
     save_models(models, target)
-    saved = spark.read.parquet(target)
+    saved = saved_models(spark, target)
     unlabelled = features_for(spark, root, with_label=False)
     rows = unlabelled.join(saved.select(BOAT, "max_pos"), BOAT).where(F.col(POS) > F.col("max_pos"))
-    return score_with_models(rows, saved)
+    scored = score_with_models(rows, saved)
+    scores = new_folder(spark, "scores")
+    scored.write.parquet(scores)
+    return spark.read.schema(scored.schema).parquet(scores)
 
 
 # ---------------------------------------------------------------- experiment grid
@@ -209,7 +231,8 @@ def run_experiments(spark: SparkSession, root: str, where: str | None = None, ou
 
     Feature tables are built once per (feature set, lags, horizon, bucket) and
     all runs are fitted in one job, grouped by (run, boat, chunk).  Forecasts
-    are written partitioned by run_id and the runs table is appended.
+    and metrics are written partitioned by run_id, so a rerun into the same
+    folder replaces its runs.
     """
     runs, specs = grid_runs(spark, root, where)
     grid = tables.run_grid(spark, root)
@@ -219,7 +242,7 @@ def run_experiments(spark: SparkSession, root: str, where: str | None = None, ou
     if not runs:
         return _runs_table(params, None)
     combos = sorted({(r["feature_set"], r["n_lags"], r["horizon"], r["bucket_seconds"]) for r in runs})
-    feats, configs, by_width = {}, [], {}
+    feats, by_width = {}, {}
     for fs, lags, h, width in combos:
         spec = specs[fs]
         if width not in by_width:
@@ -233,20 +256,9 @@ def run_experiments(spark: SparkSession, root: str, where: str | None = None, ou
         spec = specs[r["feature_set"]]
         cfg = RunConfig(int(r["run_id"]), r["model"], tuple(spec.feature_names(r["n_lags"])), int(r["train_window"]),
                         int(r["valid_window"]), reg_c=r["reg_c"], pos_weight=r["pos_weight"])
-        configs.append(cfg)
-        f = feats[(r["feature_set"], r["n_lags"], r["horizon"], r["bucket_seconds"])]
-        parts.append(f.select(F.lit(cfg.run_id).cast("long").alias("run_id"), BOAT, MINUTE, POS, "r", "n", LABEL,
-                              *cfg.features))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
-    forecasts = run_backtests(rows, configs)
+        parts.append((cfg, feats[(r["feature_set"], r["n_lags"], r["horizon"], r["bucket_seconds"])]))
     folder = out_dir or new_folder(spark, "experiments")
-    write_run_partition(forecasts, f"{folder}/forecasts")
-    kept = spark.read.schema(FORECAST_SCHEMA).parquet(f"{folder}/forecasts")
-    table = _runs_table(params, kept)
-    table.write.mode("append").parquet(f"{folder}/runs")
-    return spark.read.parquet(f"{folder}/runs")
+    return stored_forecasts(_runs_table(params, stored_forecasts(run_backtests(parts), f"{folder}/forecasts")), f"{folder}/runs")
 
 
 def _runs_table(params: DataFrame, forecasts: DataFrame | None) -> DataFrame:
@@ -287,7 +299,7 @@ def retrain_interval_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_selection(spark: SparkSession, root: str) -> DataFrame:
-    """Best run per boat by F2 over the experiment forecasts, retrained on the boat's latest window.
+    """Best run per boat by F2 over the experiment forecasts, retrained on the boat's latest window and saved.
 
     Output: boat_id, run_id, model, n_lags, valid_window, feature_set, f2, n_features, trained_to_pos.
     """
@@ -307,19 +319,19 @@ def model_selection(spark: SparkSession, root: str) -> DataFrame:
         spec = specs[r["feature_set"]]
         cfg = RunConfig(rid, r["model"], tuple(spec.feature_names(r["n_lags"])), int(r["train_window"]),
                         int(r["valid_window"]), reg_c=r["reg_c"], pos_weight=r["pos_weight"])
-        f = cut_lineage(feature_table(minutes_for(spark, root, spec), spec, r["n_lags"], True, r["horizon"]))
+        f = cut_lineage(feature_table(minutes_for(spark, root, spec, width_seconds=r["bucket_seconds"]), spec, r["n_lags"], True, r["horizon"]))
         boats = best.where(F.col("run_id") == rid).select(BOAT)
         latest = f.join(boats, BOAT).where(F.col("r") >= F.col("n") - cfg.train_window)
-        m = fit_windows(latest, cfg).groupBy(BOAT).agg(F.count(F.lit(1)).alias("n_features"),
-                                                        F.max("max_pos").alias("trained_to_pos"))
-        deployed.append(m.withColumn("run_id", F.lit(rid).cast("long")))
+        save_models(fit_windows(latest, cfg), f"{folder}/models")
+        deployed.append(boats.select(F.lit(rid).cast("long").alias("run_id"), BOAT, F.lit(len(cfg.features)).cast("long").alias("n_features")))
     grid = tables.run_grid(spark, root).select("run_id", "model", "n_lags", "valid_window", "feature_set")
     out = best.join(grid, "run_id")
     if deployed:
         d = deployed[0]
         for x in deployed[1:]:
             d = d.unionByName(x)
-        out = out.join(d, ["run_id", BOAT], "left")
+        saved = saved_models(spark, f"{folder}/models").select(BOAT, F.col("max_pos").alias("trained_to_pos"))
+        out = out.join(d, ["run_id", BOAT], "left").join(saved, BOAT, "left")
     else:
         out = out.withColumn("n_features", F.lit(None).cast("long")).withColumn("trained_to_pos", F.lit(None).cast("long"))
     return out.select(BOAT, "run_id", "model", "n_lags", "valid_window", "feature_set", "f2", "n_features",

@@ -23,18 +23,30 @@ from ..operators.clean import filled_readings
 from ..operators.correlation import pair_correlations
 from ..operators.episodes import context_rows, episodes
 from ..operators.features import label_ahead, lag_columns
-from ..operators.ordered import TIME_BLOCK_SECONDS, forward_fill, previous_row
+from ..operators.ordered import POS_BLOCK, TIME_BLOCK_SECONDS, forward_fill, previous_row
+from ..operators.quantiles import quantiles
 from ..operators.resample import minute_table as build_minute_table
 from ..operators.resample import minute_table_by_parts
 from ..schema import BOAT, CATEGORICAL, LABEL, MINUTE, NUMERIC, POS, PRINCIPAL, TIME, TRIG
 from ..functions.columns import seconds_since_epoch
-from ..session import cut_lineage
+from ..session import cut_lineage, new_folder
 from ..sources import tables
 
 
-def minute_table(spark: SparkSession, root: str) -> DataFrame:
+def minute_table(spark: SparkSession, root: str, log: str = "sensor_log") -> DataFrame:
     """Per boat and minute: means of the 21 numerics, modes of mode_pilote and tacking, first time, count, pos."""
-    return build_minute_table(filled_readings(tables.sensor_log(spark, root)))
+    return build_minute_table(filled_readings(tables.read_table(spark, root, log)))
+
+
+def stored_minute_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the minute table partitioned by boat, and read it from there.
+
+    Writing again into the same path replaces the boats that the log holds.
+    """
+    minutes = minute_table(spark, root)
+    path = path or new_folder(spark, "minute-table")
+    write_minute_table(minutes, path)
+    return spark.read.schema(minutes.schema).parquet(path).select(*minutes.columns)
 
 
 def shared_minute_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -52,8 +64,9 @@ def shared_minute_table(spark: SparkSession, root: str, columns: list[str] | Non
 
 
 def write_minute_table(minutes: DataFrame, path: str) -> None:
-    """Write the minute table as parquet partitioned by boat."""
-    minutes.write.mode("errorifexists").partitionBy(BOAT).parquet(path)
+    """Write the minute table as parquet partitioned by boat, one file for each POS_BLOCK minutes of a boat."""
+    (minutes.repartition(BOAT, F.floor(F.col(POS) / POS_BLOCK)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BOAT).parquet(path))
 
 
 def minute_table_day_parts(spark: SparkSession, root: str) -> DataFrame:
@@ -229,32 +242,26 @@ def alert_lead_time(spark: SparkSession, root: str) -> DataFrame:
 PROFILE_COLUMNS = NUMERIC + CATEGORICAL
 
 
-def _describe(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    aggs = []
-    for c in cols:
-        q = F.percentile(c, [0.25, 0.5, 0.75])
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
-            q.getItem(0).alias("q25"), q.getItem(1).alias("q50"), q.getItem(2).alias("q75"),
-            F.max(c).alias("max"),
-        ).alias(c))
-    wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return wide.select(*keys, F.explode(F.array(*[F.col(c) for c in cols])).alias("x")).select(*keys, "x.*")
+def profile(minutes: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """count, mean, sample deviation, minimum, exact quartiles and maximum of each column, by keys; nulls don't count."""
+    values = minutes.select(*keys, F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
+    v = "value"
+    found = quantiles(values, [*keys, "column_name"], v, [0.25, 0.5, 0.75], [
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")])
+    return found.select(*keys, "column_name", "count", "mean", "std", "min",
+                        *[F.get("quantiles", F.lit(i)).alias(q) for i, q in enumerate(["q25", "q50", "q75"])], "max")
 
 
 def label_profile(spark: SparkSession, root: str) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation) and max of each boat's minute label."""
-    return _describe(minute_table(spark, root), [BOAT], [LABEL])
+    """Profile of each boat's minute label."""
+    return profile(shared_minute_table(spark, root, [BOAT, LABEL]), [BOAT], [LABEL])
 
 
 def describe_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every minute-table sensor per boat, plus fleet rows with boat_id null."""
-    m = minute_table(spark, root)
-    m = cut_lineage(m)
-    per_boat = _describe(m, [BOAT], PROFILE_COLUMNS)
-    fleet = _describe(m, [], PROFILE_COLUMNS).select(F.lit(None).cast("long").alias(BOAT), "*")
-    return per_boat.unionByName(fleet)
+    m = shared_minute_table(spark, root, [BOAT, *PROFILE_COLUMNS])
+    fleet = profile(m, [], PROFILE_COLUMNS).select(F.lit(None).cast("long").alias(BOAT), "*")
+    return profile(m, [BOAT], PROFILE_COLUMNS).unionByName(fleet)
 
 
 def mean_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -347,3 +354,11 @@ WITH m AS ({MINUTE_TABLE_SQL})
     f"SELECT '{x}' AS var_x, '{y}' AS var_y, count(*) AS n, CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END AS corr, abs(corr) AS abs_corr "
     f"FROM m WHERE {x} IS NOT NULL AND {y} IS NOT NULL" for i, x in enumerate(CORR_COLUMNS) for y in CORR_COLUMNS[: i + 1])}
 """
+
+DESCRIBE_SENSORS_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT boat_id, '{c}' AS column_name, {c} AS v FROM m" for c in PROFILE_COLUMNS)})
+SELECT boat_id, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY GROUPING SETS ((boat_id, column_name), (column_name))
+"""

@@ -61,8 +61,6 @@ EXTRA_MINUTE = ["longitude", "latitude", "rudder_ang"]
 MINUTE = "minute"
 POS = "pos"
 
-MINUTE_COLUMNS = [BOAT, MINUTE, POS, "first_ts", "n_readings"] + NUMERIC + CATEGORICAL
-
 _TYPES = {BOAT: LongType(), SEQ: LongType(), TIME: TimestampNTZType(),
           RECEIVED: TimestampType(), SOURCE_FILE: StringType()}
 
@@ -121,6 +119,7 @@ RUN_GRID_SCHEMA = StructType([
 
 SCHEMAS = {
     "sensor_log": SENSOR_LOG_SCHEMA,
+    "passage_log": SENSOR_LOG_SCHEMA,
     "alerts": ALERTS_SCHEMA,
     "boats": BOATS_SCHEMA,
     "sensor_dictionary": DICTIONARY_SCHEMA,

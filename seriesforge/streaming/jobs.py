@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +41,18 @@ def dropped_late_rows(progress: StreamingQueryProgress) -> int:
     return sum(int(op["numRowsDroppedByWatermark"]) for op in progress["stateOperators"])
 
 
+def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int) -> StreamingQuery:
+    """Start the query and stop it once that many batches have ended, whatever input is left.
+
+    A batch that the stop interrupts is done again when the query next starts from its checkpoint.
+    """
+    q = writer.option("checkpointLocation", checkpoint).start()
+    while len(q.recentProgress) < batches and not q.awaitTermination(0.1):
+        pass
+    q.stop()
+    return q
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, late_table: str | None = None) -> StreamingQuery:
     """Start the query, process all available input, wait for it to finish.
 
@@ -131,7 +144,8 @@ LAG_STATE = StructType([StructField("recent", StringType())])
 def stateful_lags(rows: DataFrame, keep: list[str], cols: list[str], n: int) -> DataFrame:
     """Streaming rows of `keep` columns plus lags 1..n of `cols` from the boat's previous rows.
 
-    Rows must arrive in position order per boat.  The boat's last n rows live
+    Rows must arrive in position order per boat; the job fails if a batch goes
+    back behind an earlier one, as its lags would be wrong.  The boat's last n rows live
     in the state store (as JSON), so lags cross batch boundaries and survive a
     restart.  One group per boat per batch holds only that batch's new rows
     plus n remembered ones.
@@ -145,6 +159,8 @@ def stateful_lags(rows: DataFrame, keep: list[str], cols: list[str], n: int) ->
         new = pd.concat(list(batches)).sort_values(POS)
         recent = json.loads(state.get[0]) if state.exists else []
         hist = pd.DataFrame(recent, columns=[POS, *cols]) if recent else pd.DataFrame(columns=[POS, *cols])
+        if recent and new[POS].iloc[0] <= recent[-1][0]:
+            raise ValueError(f"boat {key[0]}: position {new[POS].iloc[0]} arrived after {recent[-1][0]:.0f}")
         both = pd.concat([hist.astype("float64"), new[[POS, *cols]].astype("float64")], ignore_index=True)
         res = new[keep].reset_index(drop=True)
         lagged = {f"{c}_lag_{k}": both[c].shift(k).to_numpy()[len(hist):] for c in cols for k in range(1, n + 1)}
@@ -165,7 +181,7 @@ def lag_stream(spark: SparkSession, landing: str, schema: StructType, table: str
 
 
 def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models: str, table: str,
-                   checkpoint: str, n_lags: int = 3, files_per_batch: int | None = None) -> StreamingQuery:
+                   checkpoint: str, n_lags: int = 3, files_per_batch: int | None = None, batches: int | None = None) -> StreamingQuery:
     """Tack probability and alert for each arriving minute row with complete features.
 
     Features are built as for the batch forecast (angle encodings of the
@@ -173,8 +189,9 @@ def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models
     micro-batch is then scored like a batch with the models saved at `models`
     (one per boat), which travel once per (boat, block) group.  Each batch
     replaces its own partition of `table`, so a replayed batch is not doubled.
+    With `batches`, the query stops after so many; else it takes all that has arrived.
     """
-    from ..operators.backtest import score_with_models
+    from ..operators.backtest import saved_models, score_with_models
     from ..operators.features import FeatureSpec, encode
 
     spec = FeatureSpec()
@@ -184,12 +201,13 @@ def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models
     names = spec.feature_names(n_lags)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        complete = batch.dropna(how="any", subset=names)
-        saved = batch.sparkSession.read.parquet(models)
-        scored = score_with_models(complete, saved).select(BOAT, MINUTE, "score", F.col("prediction").alias("alert"))
+        # Scoring reads the rows twice; the lag state must be updated once.
+        complete = batch.dropna(how="any", subset=names).persist(StorageLevel.MEMORY_AND_DISK)
+        scored = score_with_models(complete, saved_models(batch.sparkSession, models)).select(BOAT, MINUTE, "score", F.col("prediction").alias("alert"))
         (scored.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(table))
+        complete.unpersist()
 
     writer = lagged.writeStream.outputMode("append").foreachBatch(write_batch)
-    return run_until_caught_up(writer, checkpoint)
+    return run_batches(writer, checkpoint, batches) if batches else run_until_caught_up(writer, checkpoint)

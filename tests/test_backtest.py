@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesforge.operators.backtest import RunConfig, _fit_predict, run_backtests
+from seriesforge.operators.backtest import RunConfig, _fit_predict, run_backtests, saved_models
 from seriesforge.plans import forecasting
+from seriesforge.session import new_folder
 
 W, V = 30, 7
 
@@ -42,7 +43,7 @@ def direct_loop(pdf, run):
 @pytest.mark.parametrize("model,kw", [("logreg", {"reg_c": 100.0}), ("gbt_balanced", {})])
 def test_chunked_backtest_equals_direct_loop(features, model, kw):
     run = RunConfig(1, model, tuple(forecasting.DEFAULT.feature_names(3)), W, V, **kw)
-    got = run_backtests(features.withColumn("run_id", F.lit(1).cast("long")), [run]).toPandas()
+    got = run_backtests([(run, features)]).toPandas()
     expected = direct_loop(features.toPandas(), run)
     assert len(expected) > 0
     assert len(got) == len(expected)
@@ -75,3 +76,23 @@ def test_fold_bounds_equal_training_min_max(spark, data_dir, features):
         g = pdf[pdf.boat_id == row.boat_id].sort_values("r")
         window = g[(g.r >= row.fold_id * V) & (g.r < row.fold_id * V + W)][row.feature]
         assert np.isclose(window.min(), row.min_value) and np.isclose(window.max(), row.max_value)
+
+
+def test_saved_model_forecasts_its_training_window(spark, data_dir):
+    folder = new_folder(spark, "models-test")
+    first = forecasting.deploy_forecast_model(spark, f"{data_dir}/sf0.01", path=folder).toPandas()
+    assert len(first) > 0 and (first["n_train"] == 1080).all()
+    p, n = first["n_tacking"], first["n_train"]
+    assert (first["f2"] >= 5 * p / (4 * p + n)).all()
+    again = forecasting.deploy_forecast_model(spark, f"{data_dir}/sf0.01", path=folder).toPandas()
+    assert first.sort_values("boat_id", ignore_index=True).equals(again.sort_values("boat_id", ignore_index=True))
+    assert saved_models(spark, folder).count() == len(first)
+
+
+def test_long_boats_are_forecast_with_the_deployed_window(spark, data_dir):
+    run = RunConfig(1, "logreg", tuple(forecasting.DEFAULT.feature_names(3)), 1080, 20, reg_c=100.0)
+    long = forecasting.features_for(spark, f"{data_dir}/sf0.01", log="passage_log")
+    got = run_backtests([(run, long)]).toPandas()
+    sizes = long.groupBy("boat_id").agg(F.first("n").alias("n")).toPandas()
+    assert len(got) == (sizes["n"] - 1080).clip(lower=0).sum() > 0
+    assert set(got["prediction"]) <= {0.0, 1.0}
