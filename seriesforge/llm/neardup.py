@@ -8,8 +8,9 @@ their weighted Jaccard similarity as probability.
 
 Texts that agree in a band of the signature are candidates, and the exact
 multiset overlap decides.  Copies with the same words are one node from the
-start.  In a large bucket every node is compared with one leader, never all with
-all; what that leaves apart gets new leaders from other components.
+start.  In a large bucket every node is first compared with a few leaders, which
+links most of a family.  What that leaves apart is compared in blocks: signatures
+first, then the shingles of the texts that have a likely partner.
 """
 
 from __future__ import annotations
@@ -29,13 +30,17 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 PLACES = BANDS * BAND_ROWS
-#: In buckets of up to so many nodes all are compared with all; in larger ones, with a leader.
+#: In buckets of up to so many nodes all are compared with all; in larger ones, with a leader first.
 SMALL_BUCKET = 8
 #: Leaders that a large bucket gets, one after another, as long as its nodes aren't all linked.
 TURNS = 4
 #: Pairs whose signatures agree in fewer places aren't compared exactly.  At a
 #: similarity of 0.8, fewer than one pair in 1,000,000 falls below.
 LEAST_AGREEING = 44
+#: Nodes of a large bucket that are compared at once with as many others, and bytes of their texts.
+BLOCK_NODES, BLOCK_BYTES = 256, 1 << 22
+#: Shingles whose counts are multiplied at once.
+SHINGLES_AT_ONCE = 1 << 13
 
 
 def shingles(part: words.TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -193,6 +198,104 @@ def _verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFram
     return both.mapInArrow(compare, "a binary, b binary")
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """members (key, node, component, share, data) once for each pair of blocks of their bucket.
+
+    share is the part of a block that a node fills.  A component that fills a
+    block gets blocks of its own, which aren't paired with each other, as their
+    nodes are linked already.  `second` tells the two blocks of a pair apart.
+    """
+    filled = members.groupBy("key", "component").agg(F.sum("share").alias("filled"))
+    rest = filled.groupBy("key").agg(F.sum(F.when(F.col("filled") < 1, F.col("filled")).otherwise(0)).alias("rest"))
+    block = lambda whole, of, filled: F.struct(whole.alias("whole"), F.pmod(F.xxhash64(of), F.greatest(F.ceil(filled), F.lit(1))).alias("part"))
+    dealt = (members.join(filled, ["key", "component"]).join(rest, "key")
+             .withColumn("block", F.when(F.col("filled") < 1, block(F.lit(b""), "component", F.col("rest")))
+                         .otherwise(block(F.col("component"), "node", F.col("filled")))))
+    blocks = dealt.groupBy("key").agg(F.collect_set("block").alias("blocks"))
+    others = F.filter("blocks", lambda b: (b["whole"] != F.col("block.whole")) | (b["whole"] == F.lit(b"")))
+    return (dealt.join(blocks, "key").withColumn("other", F.explode(others))
+            .select("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                    (F.col("block") > F.col("other")).alias("second"), "node", "component", "data"))
+
+
+def _sides(block_pair: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the first and of the second block, which are the same for a block with itself, and a number for each row's component."""
+    second = block_pair.column("second").to_numpy()
+    one, two = np.flatnonzero(~second), np.flatnonzero(second)
+    component = block_pair.column("component").combine_chunks().dictionary_encode()
+    component = component.combine_chunks() if isinstance(component, pa.ChunkedArray) else component
+    same = block_pair.column("one")[0] == block_pair.column("two")[0]
+    return one, one if same else two, component.indices.to_numpy()
+
+
+def _with_partner(block_pair: pa.Table) -> pa.Table:
+    """(key, node) of the nodes whose signature is near that of a node from another component."""
+    one, two, component = _sides(block_pair)
+    signs = np.frombuffer(b"".join(block_pair.column("data").to_pylist()), np.uint32).reshape(-1, PLACES).T.copy()
+    agreeing = np.zeros((len(one), len(two)), np.uint8)
+    for place in signs:
+        agreeing += place[one][:, None] == place[two]
+    near = (agreeing >= LEAST_AGREEING) & (component[one][:, None] != component[two])
+    return block_pair.select(["key", "node"]).take(np.union1d(one[near.any(axis=1)], two[near.any(axis=0)]))
+
+
+def common_shingles(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Size of the multiset overlap of each text in `one` with each in `two`."""
+    # The k-th occurrence of a shingle is an element of its own, so plain sets overlap by the same number.
+    times = weight.astype(np.int64)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    elements, text = np.repeat(hashes, times), np.repeat(text, times)
+    elements[nth > 0] = words.mix(elements[nth > 0] + nth[nth > 0].astype(np.uint64))
+    _, element, count = np.unique(elements, return_inverse=True, return_counts=True)
+    shared = count[element] > 1
+    element, text = np.unique(element[shared], return_inverse=True)[1], text[shared]
+    order = np.argsort(element, kind="stable")
+    element, text = element[order], text[order]
+    common = np.zeros((len(one), len(two)), np.float32)
+    n = max(one.max(initial=0), two.max(initial=0), text.max(initial=0)) + 1
+    for first in range(0, int(element.max(initial=-1)) + 1, SHINGLES_AT_ONCE):
+        lo, hi = np.searchsorted(element, [first, first + SHINGLES_AT_ONCE])
+        has = np.zeros((n, element[hi - 1] - first + 1), np.float32)
+        has[text[lo:hi], element[lo:hi] - first] = 1
+        common += has[one] @ has[two].T
+    return common
+
+
+def _alike(block_pair: pa.Table) -> pa.Table:
+    """Links (a, b) between components: one for each two components that hold texts with at least SIMILARITY."""
+    one, two, component = _sides(block_pair)
+    sets, first = [], 0
+    for part in words.text_slices(block_pair.column("data")):
+        hashes, text, weight = multiset(*shingles(part))
+        sets.append((hashes, text + first, weight))
+        first += len(part)
+    hashes, text, weight = (np.concatenate(x) for x in zip(*sets))
+    total = np.bincount(text, weight, minlength=first)
+    common = common_shingles(hashes, text, weight, one, two).astype(np.float64)
+    alike = common / np.maximum(total[one][:, None] + total[two] - common, 1) >= SIMILARITY
+    i, j = np.nonzero(alike & (component[one][:, None] != component[two]))
+    a, b = one[i], two[j]
+    low, high = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
+    _, once = np.unique(low.astype(np.int64) * first + high, return_index=True)
+    node = block_pair.column("node")
+    return pa.table({"a": node.take(a[once]), "b": node.take(b[once])})
+
+
+def _left_apart(labelled: DataFrame, mixed: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between nodes of large buckets that no leader has linked, found by comparing all such nodes.
+
+    The work grows with the square of what is apart in a bucket, but no pair of
+    texts is ever a row: a task compares two blocks.
+    """
+    apart = labelled.join(mixed.where(F.col("size") > SMALL_BUCKET).select("key"), "key")
+    likely = (_block_pairs(apart.join(signed.withColumnRenamed("signature", "data"), "node").withColumn("share", F.lit(1 / BLOCK_NODES)))
+              .groupBy("key", "one", "two").applyInArrow(_with_partner, "key long, node binary"))
+    likely = rows.stored(likely.distinct(), "likely-partners")
+    share = F.greatest(F.lit(1 / BLOCK_NODES), F.octet_length("data") / BLOCK_BYTES)
+    near = apart.join(likely, ["key", "node"]).join(texts.withColumnRenamed("text", "data"), "node").withColumn("share", share)
+    return _block_pairs(near).groupBy("key", "one", "two").applyInArrow(_alike, "a binary, b binary")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; component is the smallest node that links lead to.
 
@@ -216,8 +319,7 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """One row (doc_id, class_id, class_size) for every row of docs.
 
     Documents share a class if a chain of similarities of 0.8 or more leads
-    from one to the other.  In buckets of more than SMALL_BUCKET texts, a link
-    between two texts that are both unlike every leader can be missed.  class_id is the smallest doc_id of the class.  Null
+    from one to the other.  class_id is the smallest doc_id of the class.  Null
     and empty texts have no shingles: each such document is its own class, as
     is every document without a near copy.
     """
@@ -243,6 +345,12 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
         new = rows.stored(_verified(pairs, signed, texts), "links")
         links = new if links is None else links.union(new)
         labels = components(links)
+    else:
+        labelled = _labelled(bands, labels)
+        mixed = rows.stored(_mixed(labelled, TURNS), "mixed-buckets")
+        if not mixed.where(F.col("size") > SMALL_BUCKET).isEmpty():
+            new = rows.stored(_left_apart(labelled, mixed, signed, texts), "links")
+            labels = components(links.union(new))
     member = rows.stored(_labelled(drawn.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("node")).alias("node")), labels), "members")
     classes = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return member.join(classes, "component", "left").select(

@@ -56,6 +56,32 @@ def test_classes_equal_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
 
 
+def test_partners_in_a_large_family_are_linked(spark):
+    """Most texts of the family are alike at 0.71, which is no link; each has one partner at 0.82."""
+    rng = random.Random(8)
+
+    def edited(text: list[str], n: int) -> list[str]:
+        copy = list(text)
+        for i in rng.sample(range(5, len(text) - 5, 5), n):
+            copy[i] = f"edit{rng.random()}"
+        return copy
+
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(edited(partners, 3)) for partners in (edited(base, 2) for _ in range(60)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["class_id"] for r in neardup.duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == classes_by_all_pairs(texts)
+
+
+def test_common_shingles_equal_counted_ones():
+    rng = random.Random(4)
+    texts = [" ".join(str(rng.randrange(3)) for _ in range(rng.randrange(5, 200))) for _ in range(12)]
+    sets = neardup.multiset(*neardup.shingles(next(words.text_slices(pa.array(texts)))))
+    found = neardup.common_shingles(*sets, np.arange(5), np.arange(5, 12))
+    counts = [shingle_counts(t) for t in texts]
+    assert found.tolist() == [[sum((a & b).values()) for b in counts[5:]] for a in counts[:5]]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng, agreed, true = random.Random(1), [], []
     for _ in range(150):
