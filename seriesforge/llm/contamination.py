@@ -1,10 +1,9 @@
 """Finding benchmark items in training text, also when copies were edited.
 
 Five-word seeds of the items find the passages of the corpus that may hold
-one.  Only an item's rarer seeds count, so that common phrases don't join
-everything to everything.  Each passage and item that share such a seed are then
-aligned word by word (Smith-Waterman), which tolerates words that were changed,
-dropped or put in.
+one.  Each passage and item that share a seed are then aligned word by word
+(Smith-Waterman), which tolerates words that were changed, dropped or put in.
+Pairs with too few words in common to reach the least score aren't aligned.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import session
@@ -138,6 +137,16 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
+def least_score(item_words: int) -> float:
+    """The alignment score from which an item of so many words counts as found."""
+    return max(LEAST_SHARE * item_words, min(item_words, LEAST_WORDS))
+
+
+def score(item: np.ndarray, passage: np.ndarray) -> int:
+    """The alignment score, or 0 if the item has too few of its words in the passage to be found."""
+    return smith_waterman(item, passage) if np.isin(item, passage).sum() >= least_score(len(item)) else 0
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: one row (doc_id, item_id, item_words, score) for each pair.
 
@@ -153,13 +162,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     found = rows.stored(passages(docs, seed_filter(seeds.select("seed").distinct()), reach // 8, id_column, text_column), "passages")
 
     hits = found.select("passage", F.explode("seeds").alias("seed"))
-    often = hits.groupBy("seed").agg(F.count("*").alias("n_passages"))
-    of_item = Window.partitionBy("item_id")
-    rare = (seeds.join(often, "seed", "left")
-            .withColumn("nth", F.row_number().over(of_item.orderBy(F.coalesce("n_passages", F.lit(0)), "seed")))
-            .withColumn("of", F.count("*").over(of_item))
-            .where("2 * nth <= of + 1").select("item_id", "seed"))
-    pairs = (hits.join(rare, "seed").select("passage", "item_id").distinct()
+    pairs = (hits.join(seeds, "seed").select("passage", "item_id").distinct()
              .join(found.select("passage", "doc_id", F.col("words").alias("text_words")), "passage")
              .join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
              .select("doc_id", "item_id", "text_words", "item_words"))
@@ -167,7 +170,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, wanted = (batch.column(i).to_pylist() for i in (2, 3))
-            scores = [smith_waterman(np.frombuffer(b, np.uint64), np.frombuffer(a, np.uint64)) for a, b in zip(texts, wanted)]
+            scores = [score(np.frombuffer(b, np.uint64), np.frombuffer(a, np.uint64)) for a, b in zip(texts, wanted)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(b) // 8 for b in wanted], pa.int64()), pa.array(scores, pa.int64())],
                 ["doc_id", "item_id", "item_words", "score"])

@@ -40,3 +40,14 @@ def test_copies_and_edited_copies_are_found(spark):
     assert clean.columns == table.columns and sorted(r["doc_id"] for r in clean.collect()) == [4, 5, 6, 7, 8]
     assert contamination.without_items(table, benchmark.limit(0)).count() == 10
     assert contamination.find_items(table.limit(0), benchmark).count() == 0
+
+
+def test_copies_with_every_eighth_word_changed_are_found(spark):
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [text(38) for _ in range(10)]
+    changed = [[f"changed{i}" if i % 8 == 7 else w for i, w in enumerate(item)] for item in items]
+    docs = spark.createDataFrame([(i, " ".join(text(60) + c + text(60))) for i, c in enumerate(changed)] + [(100, " ".join(items[0]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in contamination.find_items(docs, benchmark).collect()}
+    assert found == {(i, i): 30 for i in range(10)} | {(100, 0): 38}
