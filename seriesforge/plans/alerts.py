@@ -9,7 +9,7 @@ from ..functions.columns import classification_metrics, confusion_counts, fbeta,
 from ..operators.ordered import running_sum
 from ..operators.quantiles import sorted_blocks
 from ..schema import BOAT, LABEL, MINUTE
-from ..session import new_folder
+from ..session import cut_lineage, new_folder
 from ..sources import tables
 from .minutes import MINUTE_TABLE_SQL, minute_table
 
@@ -102,6 +102,30 @@ def alert_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
     return threshold_curve(_with_label(spark, root, a))
 
 
+def rank_quality(scored: DataFrame, keys: list[str], score: str = "score", label: str = LABEL) -> DataFrame:
+    """How well scores rank positive rows above others, per group: n_tacking, n_other and auc.
+
+    auc is the share of pairs of a positive and another row in which the positive
+    one has the higher score; equal scores count half.  It is null without
+    pairs.  Keys may be null; score and label may not.
+    """
+    by, step = ["_key"], "_step"
+    counts = scored.groupBy(F.struct(*keys).alias("_key"), F.col(score).alias("_score")).agg(
+        F.count_if(F.col(label) == 1).alias("_ones"), F.count_if(F.col(label) != 1).alias("_others"))
+    rising = running_sum(sorted_blocks(counts, [*by, "_score"], step), by, ["_score"], step, F.col("_others"), "_upto")
+    won = F.sum(F.col("_ones") * (F.col("_upto") - F.col("_others") / 2))
+    sums = rising.groupBy(*by).agg(F.sum("_ones").alias("n_tacking"), F.sum("_others").alias("n_other"), won.alias("_won"))
+    return sums.select("_key.*", "n_tacking", "n_other", F.try_divide("_won", F.col("n_tacking").cast("double") * F.col("n_other")).alias("auc"))
+
+
+def alert_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking quality of the on-board models' scores per model version and boat, and per version over all boats (boat_id null)."""
+    a = deduplicated_alerts(spark, root).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    scored = cut_lineage(_with_label(spark, root, a).select("model_version", BOAT, "score", LABEL))
+    fleet = scored.withColumn(BOAT, F.lit(None).cast("long"))
+    return rank_quality(scored.unionByName(fleet), ["model_version", BOAT])
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs return.
 
 DEDUPLICATED_ALERTS_SQL = """
@@ -129,3 +153,14 @@ r AS (SELECT *, tp / (tp + fp) AS precision, CASE WHEN tp + fn > 0 THEN tp / (tp
              CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END AS f2 FROM c)
 SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY f2 DESC, threshold DESC) = 1 AS best FROM r
 """
+
+ALERT_AUC_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL}),
+a AS (SELECT model_version, x.boat_id, score, tacking FROM (SELECT DISTINCT * FROM alerts) x JOIN m ON m.boat_id = x.boat_id AND m.minute = x.minute_ts
+      WHERE score IS NOT NULL AND NOT isnan(score) AND tacking IS NOT NULL),
+g AS (SELECT model_version, boat_id, score, tacking FROM a UNION ALL SELECT model_version, NULL, score, tacking FROM a),
+n AS (SELECT model_version, boat_id, count(*) FILTER (WHERE tacking = 1) AS n_tacking, count(*) FILTER (WHERE tacking <> 1) AS n_other FROM g GROUP BY ALL),
+p AS (SELECT t.model_version, t.boat_id, avg(CASE WHEN t.score > o.score THEN 1 WHEN t.score = o.score THEN 0.5 ELSE 0 END) AS auc
+      FROM g t JOIN g o ON t.model_version = o.model_version AND t.boat_id IS NOT DISTINCT FROM o.boat_id WHERE t.tacking = 1 AND o.tacking <> 1 GROUP BY ALL)
+SELECT n.*, auc FROM n LEFT JOIN p ON n.model_version = p.model_version AND n.boat_id IS NOT DISTINCT FROM p.boat_id
+"""

@@ -23,6 +23,7 @@ from ..operators.backtest import (
     score_with_models,
 )
 from ..operators.features import FeatureSpec, feature_table, spec_from_roles
+from ..operators.ordered import position
 from ..operators.resample import minute_table as build_minute_table
 from ..operators.clean import filled_readings
 from ..schema import BOAT, CATEGORICAL, EXTRA_MINUTE, LABEL, MINUTE, NUMERIC, POS
@@ -201,6 +202,28 @@ def score_unlabelled(spark: SparkSession, root: str, w: int = W, model_path: str
     return spark.read.schema(scored.schema).parquet(scores)
 
 
+#: Leading bits of a row's random number that choose its group; a group is sorted by one task.
+SHUFFLE_BITS = 16
+
+
+def shuffled(rows: DataFrame, keys: list[str], seed: int = 0, out: str = "shuffled_pos") -> DataFrame:
+    """Add each row's place, from 0, in a random order that depends on the seed and the keys only.
+
+    The keys must tell rows apart.  Neither the order of the input nor its partitions matter.
+    """
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *keys))
+    return position(drawn.withColumn("_group", F.shiftright("_draw", 64 - SHUFFLE_BITS)), [], ["_draw", *keys], "_group", out).drop("_draw", "_group")
+
+
+def shuffle_training_rows(spark: SparkSession, root: str, seed: int = 0, path: str | None = None) -> DataFrame:
+    """The feature rows of all boats in one random order, written to files that follow it."""
+    order = "shuffled_pos"
+    mixed = shuffled(features_for(spark, root, log="passage_log"), [BOAT, MINUTE], seed, order)
+    path = path or new_folder(spark, "shuffled-rows")
+    mixed.repartitionByRange(order).sortWithinPartitions(order).write.mode("overwrite").parquet(path)
+    return spark.read.schema(mixed.schema).parquet(path).select(BOAT, MINUTE, POS, LABEL, order)
+
+
 # ---------------------------------------------------------------- experiment grid
 
 
