@@ -63,9 +63,6 @@ def chunk_rows(features: DataFrame, run: RunConfig) -> DataFrame:
 
 def _fit_predict(model: str, run: RunConfig, xtr, ytr, xva):
     """Fit one fold and return (0/1 predictions, probabilities, fitted model)."""
-    if run.pca_components:
-        mu, axes = learners.pca_fit(xtr, run.pca_components)
-        xtr, xva = (xtr - mu) @ axes, (xva - mu) @ axes
     lo, hi = learners.minmax_fit(xtr)
     xtr_s, xva_s = learners.minmax_apply(xtr, lo, hi), learners.minmax_apply(xva, lo, hi)
     if model == "logreg":
@@ -117,13 +114,19 @@ def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
         x = np.stack(pdf["_x"].to_numpy())
         y = pdf[LABEL].to_numpy(dtype=float)
         n_folds = max(0, math.ceil((n - w) / v))
+        window = learners.MovingWindow(x) if run.pca_components else None
         out = []
         for i in range(chunk * k, min((chunk + 1) * k, n_folds)):
             tr = (r >= i * v) & (r < i * v + w)
             va = (r >= w + i * v) & (r < min(w + (i + 1) * v, n))
             if not va.any():
                 continue
-            pred, _, _ = _fit_predict(run.model, run, x[tr], y[tr], x[va])
+            xtr, xva = x[tr], x[va]
+            if window:
+                window.move(i * v - r[0], i * v + w - r[0])
+                mean, axes = window.principal_axes(run.pca_components)
+                xtr, xva = (xtr - mean) @ axes, (xva - mean) @ axes
+            pred, _, _ = _fit_predict(run.model, run, xtr, y[tr], xva)
             sel = pdf.loc[va, [BOAT, MINUTE, POS, LABEL]].copy()
             sel["fold_id"] = i
             sel["prediction"] = pred

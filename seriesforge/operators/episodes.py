@@ -45,16 +45,24 @@ def episodes(minutes: DataFrame, block_size: int = POS_BLOCK) -> DataFrame:
     )
 
 
+#: Widths of the position ranges in which episodes and minute rows meet, as powers of two: for short and for long contexts.
+NARROW, WIDE = 6, 14
+
+
 def context_rows(minutes: DataFrame, eps: DataFrame, before: int = 2, after: int = 2) -> DataFrame:
     """Minute rows with pos in [max(0, start - before*d), end + after*d) for each episode.
 
-    Each episode expands to the positions of its context and meets the minute
-    rows by an equi-join on (boat_id, pos); rows near two episodes appear twice.
+    Rows near two episodes appear twice.  Episodes and minute rows meet by
+    ranges of positions: a context takes one row for each range that it touches,
+    and long contexts use wide ranges, so an episode as long as the series needs
+    few rows.  Within a range, the exact bounds decide.
     """
     d = F.col("duration")
-    lo = F.greatest(F.lit(0).cast("long"), F.col("start_pos") - before * d)
-    hi = F.col("end_pos") + after * d - 1
-    spans = eps.select(
-        BOAT, "episode_id", "start_pos", "end_pos", F.explode(F.sequence(lo, hi)).alias(POS)
-    )
-    return spans.join(minutes, [BOAT, POS], "inner").withColumn("rel_pos", F.col(POS) - F.col("start_pos"))
+    low, high = F.greatest(F.lit(0).cast("long"), F.col("start_pos") - before * d), F.col("end_pos") + after * d
+    spans = eps.select(BOAT, "episode_id", "start_pos", "end_pos", low.alias("_low"), high.alias("_high"),
+                       F.when(high - low > 1 << (NARROW + 4), WIDE).otherwise(NARROW).alias("_width"))
+    spans = spans.withColumn("_range", F.explode(F.expr("sequence(shiftright(_low, _width), shiftright(_high - 1, _width))")))
+    placed = minutes.withColumn("_width", F.explode(F.array(F.lit(NARROW), F.lit(WIDE)))).withColumn("_range", F.expr(f"shiftright({POS}, _width)"))
+    met = placed.join(spans, [BOAT, "_width", "_range"]).where((F.col(POS) >= F.col("_low")) & (F.col(POS) < F.col("_high")))
+    return met.select(BOAT, POS, "episode_id", "start_pos", "end_pos", *[c for c in minutes.columns if c not in (BOAT, POS)],
+                      (F.col(POS) - F.col("start_pos")).alias("rel_pos"))

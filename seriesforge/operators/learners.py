@@ -260,8 +260,30 @@ def fit_gbt(x: np.ndarray, y: np.ndarray, s: np.ndarray, params: GBTParams = GBT
 # ---------------------------------------------------------------- principal components
 
 
-def pca_fit(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and the k leading principal axes (columns) of the rows of x."""
-    mu = x.mean(axis=0)
-    _, _, vt = np.linalg.svd(x - mu, full_matrices=False)
-    return mu, vt[: min(k, vt.shape[0])].T
+class MovingWindow:
+    """Principal axes of a window that moves along the rows of x.
+
+    Sums over the window are kept: rows are added as it reaches them and
+    dropped as it leaves them, never summed anew.
+    """
+
+    def __init__(self, x: np.ndarray) -> None:
+        self.centre = x.mean(axis=0)  # keeps the sums small, and so exact
+        self.x = x - self.centre
+        self.first = self.last = 0
+        self.sums = np.zeros(x.shape[1])
+        self.products = np.zeros((x.shape[1], x.shape[1]))
+
+    def move(self, first: int, last: int) -> None:
+        """Cover rows [first, last); neither bound may go back."""
+        for rows, sign in ((self.x[self.last : last], 1), (self.x[self.first : first], -1)):
+            self.sums += sign * rows.sum(axis=0)
+            self.products += sign * (rows.T @ rows)
+        self.first, self.last = first, last
+
+    def principal_axes(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and the k leading principal axes (columns) of the rows in the window."""
+        n = self.last - self.first
+        mean = self.sums / n
+        _, axes = np.linalg.eigh(self.products - n * np.outer(mean, mean))
+        return mean + self.centre, axes[:, ::-1][:, : min(k, n)]

@@ -217,30 +217,3 @@ def trailing_time_mean(
     w = Window.partitionBy(*keys, _B).orderBy(micros).rangeBetween(-span, 0)
     both = base.unionByName(halo)
     return both.select(*df.columns, "_own", F.avg(value).over(w).alias(out)).where("_own").drop("_own")
-
-
-def trailing_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    pos: str,
-    value: str,
-    n: int,
-    out: str,
-    block_size: int = POS_BLOCK,
-) -> DataFrame:
-    """Add `out` = array of `value` at positions pos-n .. pos (shorter at the series start).
-
-    Dense positions are assumed.  Each block also receives the last n rows of
-    the previous block, so every array is complete.
-    """
-    size = max(block_size, n)
-    keys = list(keys)
-    base = with_block(df, pos, size).withColumn("_own", F.lit(True))
-    halo = (
-        base.where(F.col(pos) % size >= size - n)
-        .withColumn(_B, F.col(_B) + 1)
-        .withColumn("_own", F.lit(False))
-    )
-    w = Window.partitionBy(*keys, _B).orderBy(pos).rowsBetween(-n, 0)
-    both = base.unionByName(halo)
-    return both.select(*df.columns, "_own", F.collect_list(value).over(w).alias(out)).where("_own").drop("_own")

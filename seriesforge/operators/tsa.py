@@ -2,10 +2,9 @@
 autocorrelation and the augmented Dickey-Fuller unit-root test.
 
 All of them work on a dense index t of the non-null values of each boat's
-series.  Lagged products are formed inside (boat, block of t) partitions that
-also hold the last lags of the previous block, and are summed by a groupBy with
-map-side partial aggregation: no lag ever needs a per-boat sort or a join that
-copies the series once per lag.
+series.  Lagged products are summed inside (boat, block of t) groups that also
+hold the last rows of the block before, and the sums of all blocks are added up:
+no lag needs a sort of a whole boat or a copy of the series.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import workers_can_import
 from ..schema import BOAT, POS
-from .ordered import POS_BLOCK, position, trailing_values
+from .ordered import POS_BLOCK, position, with_block
 
 
 def dense_series(minutes: DataFrame, cols: list[str], block_size: int = POS_BLOCK) -> DataFrame:
@@ -30,47 +29,48 @@ def dense_series(minutes: DataFrame, cols: list[str], block_size: int = POS_BLOC
 
 
 def _lagged_products(series: DataFrame, x: str, y: str, max_lag: int, block_size: int) -> DataFrame:
-    """Sum over t >= k of x_t * y_{t-k} per boat and k, for k = 0..max_lag."""
-    arr = trailing_values(series, [BOAT], "t", y, max_lag, "_ys", block_size)
-    k = F.col("_k")
-    prods = arr.select(
-        BOAT,
-        F.posexplode(F.reverse(F.col("_ys"))).alias("_k", "_yv"),
-        F.col(x).alias("_xv"),
-    )
-    return prods.groupBy(BOAT, k.alias("lag")).agg(F.sum(F.col("_xv") * F.col("_yv")).alias("s"))
+    """Sum over t >= k of x_t * y_{t-k} per boat and k, for k = 0..min(max_lag, n - 1).
+
+    A block gets the last max_lag rows of the block before it, and finds its sums for
+    all lags at once by a fast Fourier transform.
+    """
+    size = max(block_size, max_lag, 1)
+    own = with_block(series.select(BOAT, "t", "n", F.col(x).alias("x"), F.col(y).alias("y")), "t", size, "block")
+    last_block = F.floor((F.col("n") - 1) / size)
+    halo = own.where((F.col("t") % size >= size - max_lag) & (F.col("block") < last_block)).withColumns({"block": F.col("block") + 1, "x": F.lit(0.0)})
+
+    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        room = len(pdf) + max_lag  # so that no product wraps around
+        product = np.fft.rfft(pdf["x"].to_numpy(), room) * np.conj(np.fft.rfft(pdf["y"].to_numpy(), room))
+        lags = np.arange(min(max_lag, int(pdf["n"].iloc[0]) - 1) + 1)
+        return pd.DataFrame({BOAT: pdf[BOAT].iloc[0], "lag": lags, "s": np.fft.irfft(product, room)[lags]})
+
+    workers_can_import(series.sparkSession)
+    parts = own.unionByName(halo).groupBy(BOAT, "block").applyInPandas(sums, f"{BOAT} long, lag int, s double")
+    return parts.groupBy(BOAT, "lag").agg(F.sum("s").alias("s"))
+
+
+def _deviations(series: DataFrame, columns: list[str]) -> DataFrame:
+    """Each column minus its mean over the boat; null throughout if the column never changes."""
+    stats = series.groupBy(BOAT).agg(*[F.when(F.min(c) < F.max(c), F.avg(c)).alias(f"_mean_{c}") for c in columns])
+    return series.join(stats, BOAT).select(BOAT, "t", "n", *[(F.col(c) - F.col(f"_mean_{c}")).alias(c) for c in columns])
 
 
 def acf(minutes: DataFrame, column: str, max_lag: int = 200, block_size: int = POS_BLOCK) -> DataFrame:
-    """acf_k = sum_{t>=k} (x_t - m)(x_{t-k} - m) / sum_t (x_t - m)^2, k = 0..min(max_lag, n-1)."""
-    s = dense_series(minutes, [column], block_size)
-    mean = s.groupBy(BOAT).agg(F.avg(column).alias("_m"))
-    d = s.join(mean, BOAT).withColumn("_d", F.col(column) - F.col("_m")).select(BOAT, "t", "n", "_d")
-    sums = _lagged_products(d, "_d", "_d", max_lag, block_size)
-    c0 = sums.where("lag = 0").select(BOAT, F.col("s").alias("_c0"))
-    return sums.join(c0, BOAT).select(
-        BOAT,
-        F.lit(column).alias("column_name"),
-        F.col("lag").cast("int").alias("lag"),
-        F.when(F.col("_c0") != 0, F.col("s") / F.col("_c0")).alias("acf"),
-    )
+    """acf_k = sum_{t>=k} (x_t - m)(x_{t-k} - m) / sum_t (x_t - m)^2, k = 0..min(max_lag, n-1); null for a constant."""
+    moved = _deviations(dense_series(minutes, [column], block_size), [column])
+    sums = _lagged_products(moved, column, column, max_lag, block_size)
+    whole = moved.groupBy(BOAT).agg(F.sum(F.col(column) * F.col(column)).alias("_whole"))
+    return sums.join(whole, BOAT).select(BOAT, F.lit(column).alias("column_name"), "lag", F.when(F.col("_whole") > 0, F.col("s") / F.col("_whole")).alias("acf"))
 
 
 def ccf(minutes: DataFrame, x: str, y: str, max_lag: int = 100, block_size: int = POS_BLOCK) -> DataFrame:
-    """ccf_k = (1/n) sum_{t>=k} (x_t - mx)(y_{t-k} - my) / (sx sy), population deviations."""
-    s = dense_series(minutes, [x, y], block_size)
-    st = s.groupBy(BOAT).agg(
-        F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.stddev_pop(x).alias("_sx"), F.stddev_pop(y).alias("_sy"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    d = s.join(st, BOAT).select(BOAT, "t", "n", (F.col(x) - F.col("_mx")).alias("_dx"), (F.col(y) - F.col("_my")).alias("_dy"))
-    sums = _lagged_products(d, "_dx", "_dy", max_lag, block_size)
-    return sums.join(st, BOAT).select(
-        BOAT,
-        F.col("lag").cast("int").alias("lag"),
-        F.when((F.col("_sx") != 0) & (F.col("_sy") != 0), F.col("s") / F.col("_n") / (F.col("_sx") * F.col("_sy")))
-        .alias("ccf"),
-    )
+    """ccf_k = (1/n) sum_{t>=k} (x_t - mx)(y_{t-k} - my) / (sx sy), population deviations; null if x or y is constant."""
+    moved = _deviations(dense_series(minutes, [x, y], block_size), [x, y])
+    sums = _lagged_products(moved, x, y, max_lag, block_size)
+    size = moved.groupBy(BOAT).agg(F.sqrt(F.sum(F.col(x) * F.col(x)) * F.sum(F.col(y) * F.col(y))).alias("_size"))
+    return sums.join(size, BOAT).select(BOAT, "lag", F.when(F.col("_size") > 0, F.col("s") / F.col("_size")).alias("ccf"))
 
 
 def durbin_levinson(r: np.ndarray, k_max: int) -> np.ndarray:

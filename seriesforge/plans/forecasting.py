@@ -23,7 +23,7 @@ from ..operators.backtest import (
     score_with_models,
 )
 from ..operators.features import FeatureSpec, feature_table, spec_from_roles
-from ..operators.ordered import position
+from ..operators.ordered import POS_BLOCK, position, running_sum
 from ..operators.resample import minute_table as build_minute_table
 from ..operators.clean import filled_readings
 from ..schema import BOAT, CATEGORICAL, EXTRA_MINUTE, LABEL, MINUTE, NUMERIC, POS
@@ -69,20 +69,26 @@ def fold_minmax_bounds(spark: SparkSession, root: str, w: int = W, v: int = V) -
 
 
 def balanced_weights(spark: SparkSession, root: str, w: int = W, v: int = V) -> DataFrame:
-    """Per fold and class present in its training rows: count and n_train / (2 * count).
+    """Per fold and class present in its training rows: count and n_train / (2 * count)."""
+    return window_weights(cut_lineage(features_for(spark, root).select(BOAT, "r", "n", LABEL)), w, v)
 
-    A row r trains folds max(0, ceil((r-W+1)/v)) .. floor(r/v); exploding the
-    fold ids of each row's label only (one small row per pair) and counting
-    gives every window's class counts with map-side partial aggregation.
+
+def window_weights(rows: DataFrame, w: int, v: int) -> DataFrame:
+    """The same for given rows with r, their number within the boat, and n, the boat's number of rows.
+
+    The tacking rows of a window are those up to its last row, minus those
+    before its first.  So only the rows at the edges of windows are looked at,
+    each for the one fold that begins after it and the one that ends with it.
     """
-    f = features_for(spark, root).select(BOAT, "r", "n", LABEL)
-    n_folds = F.ceil((F.col("n") - w) / v)
-    lo = F.greatest(F.lit(0), F.ceil((F.col("r") - w + 1) / v)).cast("long")
-    hi = F.least(F.floor(F.col("r") / v), n_folds - 1).cast("long")
-    # A sequence whose end is before its start would count down, so such rows go first.
-    pairs = f.where((F.col("n") > w) & (lo <= hi)).select(BOAT, LABEL, F.explode(F.sequence(lo, hi)).alias("fold_id"))
-    counts = pairs.groupBy(BOAT, "fold_id", LABEL).agg(F.count(F.lit(1)).alias("n_class"))
-    return counts.withColumn("weight", F.lit(float(w)) / (2.0 * F.col("n_class")))
+    block = F.floor(F.col("r") / POS_BLOCK).cast("long")
+    counted = running_sum(rows.withColumn("_rb", block), [BOAT], ["r"], "_rb", (F.col(LABEL) == 1).cast("long"), "_upto")
+    after = F.col("r") + 1
+    edge = lambda place, sign: F.when((place >= 0) & (place % v == 0) & (F.floor(place / v) < F.ceil((F.col("n") - w) / v)),
+                                      F.struct(F.floor(place / v).alias("fold_id"), (sign * F.col("_upto")).alias("ones")))
+    edges = counted.where(F.col("n") > w).select(BOAT, F.explode(F.filter(F.array(edge(after - w, 1), edge(after, -1)), lambda e: e.isNotNull())).alias("e"))
+    ones = edges.groupBy(BOAT, "e.fold_id").agg(F.sum("e.ones").alias("_ones"))
+    classes = F.array(F.struct(F.lit(0.0).alias(LABEL), (w - F.col("_ones")).alias("n_class")), F.struct(F.lit(1.0).alias(LABEL), F.col("_ones").alias("n_class")))
+    return ones.select(BOAT, "fold_id", F.inline(classes)).where(F.col("n_class") > 0).withColumn("weight", F.lit(float(w)) / (2.0 * F.col("n_class")))
 
 
 def _single(spark: SparkSession, root: str, run: RunConfig) -> DataFrame:

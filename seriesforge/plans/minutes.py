@@ -362,3 +362,31 @@ SELECT boat_id, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) A
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM long GROUP BY GROUPING SETS ((boat_id, column_name), (column_name))
 """
+
+TACK_EPISODES_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL}),
+s AS (SELECT *, pos - row_number() OVER (PARTITION BY boat_id ORDER BY pos) AS run FROM m WHERE tacking = 1),
+e AS (SELECT boat_id, min(pos) AS start_pos, max(pos) + 1 AS end_pos, min(minute) AS start_minute, max(minute) AS end_minute FROM s GROUP BY boat_id, run),
+n AS (SELECT boat_id, count(*) AS n FROM m GROUP BY boat_id)
+SELECT boat_id, row_number() OVER (PARTITION BY boat_id ORDER BY start_pos) AS episode_id, start_pos, end_pos, end_pos - start_pos AS duration,
+       start_minute, end_minute, start_pos = 0 AS open_start, end_pos = n AS open_end
+FROM e JOIN n USING (boat_id)
+"""
+
+_CONTEXT_SQL = f"""
+WITH m AS ({MINUTE_TABLE_SQL}), e AS ({TACK_EPISODES_SQL}),
+c AS (SELECT m.*, episode_id, start_pos, end_pos FROM e JOIN m ON m.boat_id = e.boat_id AND pos >= start_pos - 2 * duration AND pos < end_pos + 2 * duration)
+"""
+
+EPISODE_CONTEXT_SQL = f"{_CONTEXT_SQL} SELECT boat_id, episode_id, pos, pos - start_pos AS rel_pos, minute, tacking, sos, twa FROM c"
+
+OVERLAY_RESCALE_SQL = f"""{_CONTEXT_SQL}
+SELECT boat_id, episode_id, pos, {", ".join(f"(max({c}) OVER w - min({c}) OVER w) * tacking + min({c}) OVER w AS tacking_scaled_{c}" for c in ("sos", "twa", "tws"))}
+FROM c WINDOW w AS (PARTITION BY boat_id, episode_id)
+"""
+
+TACK_SPEED_LOSS_SQL = f"""{_CONTEXT_SQL}
+SELECT boat_id, episode_id, avg(sos) FILTER (WHERE pos < start_pos) AS sos_before, min(sos) FILTER (WHERE pos >= start_pos AND pos < end_pos) AS sos_min,
+       avg(sos) FILTER (WHERE pos >= end_pos) AS sos_after, sos_before - sos_min AS loss
+FROM c GROUP BY boat_id, episode_id
+"""
