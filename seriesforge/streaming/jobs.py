@@ -9,29 +9,36 @@ with a processing-time trigger instead.
 
 from __future__ import annotations
 
-import json
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
+from ..operators import learners
+from ..operators.backtest import saved_models
 from ..operators.clean import nan_as_null
+from ..operators.features import FeatureSpec, encode
 from ..operators.resample import bucket_aggregates
 from ..schema import ALERTS_SCHEMA, BOAT, CATEGORICAL, MINUTE, NUMERIC, POS, READING_COLUMNS, SENSOR_LOG_SCHEMA, SEQ, TIME
 from ..session import workers_can_import
 
 
+#: Keeps what a query remembers on disk rather than in memory, and can hold typed lists.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files of `path` as a stream, oldest first, with an explicit schema.
 
     files_per_batch bounds a micro-batch; without it a batch takes all files that have arrived.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     stream = spark.readStream.schema(schema)
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 
@@ -53,34 +60,74 @@ def run_batches(writer: DataStreamWriter, checkpoint: str, batches: int) -> Stre
     return q
 
 
+def write_batch_partition(rows: DataFrame, batch_id: int, table: str) -> None:
+    """Store what one batch gave in a partition of its own, which a repeated batch replaces."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, late_table: str | None = None) -> StreamingQuery:
     """Start the query, process all available input, wait for it to finish.
 
-    late_table gets a row (batch_id, n_late) for each batch, with the rows that came too late.
+    late_table gets a row (batch_id, n_late) soon after each batch ends, with the
+    number of rows that came too late.
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    late: dict[int, int] = {}
+    counted: set[int] = set()
     ended = False
-    while not ended:  # a query keeps only its latest reports, so they are gathered while it runs
+    while not ended:
         ended = q.awaitTermination(1)
-        late |= {int(p["batchId"]): dropped_late_rows(p) for p in q.recentProgress}
+        for p in q.recentProgress if late_table else []:
+            if p["batchId"] not in counted:
+                counted.add(p["batchId"])
+                write_batch_partition(SparkSession.active().range(1).select(F.lit(dropped_late_rows(p)).cast("long").alias("n_late")), p["batchId"], late_table)
     if q.exception() is not None:
         raise q.exception()
-    if late_table and late:
-        rows = SparkSession.active().createDataFrame(sorted(late.items()), "batch_id long, n_late long")
-        rows.write.mode("append").parquet(late_table)
     return q
 
 
+#: After so many batches the numbers of all records seen are stored together again.
+SNAPSHOT_BATCHES = 64
+
+
+def _is_set(bits: Column, place: Column) -> Column:
+    """Whether a bitmap holds a place."""
+    byte = F.conv(F.hex(F.substr(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (place % 8).cast("int")) == 1
+
+
+def append_unseen(batch: DataFrame, batch_id: int, table: str, seen: str) -> None:
+    """Append the records of a batch that no earlier batch had, and note their numbers.
+
+    `seen` holds a bitmap of record numbers for each boat and range of 32,768
+    numbers: a few bits for each record ever stored, however late its copy
+    comes.  Only bitmaps of earlier batches count, so a batch that is done again
+    after a stop gives the same rows.
+    """
+    spark = batch.sparkSession
+    schema = f"{BOAT} long, range long, bits binary, batch_id long"
+    snapshot = (batch_id - 1) // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
+    spark.range(0).write.mode("ignore").parquet(seen)
+    known = spark.read.schema(schema).parquet(seen).where(F.col("batch_id").between(snapshot, batch_id - 1)).groupBy(BOAT, "range").agg(
+        F.bitmap_or_agg("bits").alias("bits"))
+    numbered = batch.dropDuplicates([BOAT, SEQ]).withColumn("range", F.bitmap_bucket_number(SEQ))
+    new = numbered.join(known, [BOAT, "range"], "left").where(F.col("bits").isNull() | ~_is_set(F.col("bits"), F.bitmap_bit_position(SEQ)))
+    write_batch_partition(new.select(*batch.columns), batch_id, table)
+    stored = spark.read.schema(StructType([*batch.schema, StructField("batch_id", LongType())])).parquet(table).where(F.col("batch_id") == batch_id)
+    noted = stored.groupBy(BOAT, F.bitmap_bucket_number(SEQ).alias("range")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(SEQ)).alias("bits"))
+    if batch_id % SNAPSHOT_BATCHES == 0:
+        noted = noted.unionByName(known).groupBy(BOAT, "range").agg(F.bitmap_or_agg("bits").alias("bits"))
+    write_batch_partition(noted, batch_id, seen)
+
+
 def ingest_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each new logger record once to the clean readings table.
 
     NaN codes read as null; a record (boat_id, seq) already seen in any earlier
-    batch is not written again (the seen keys live in the state store).
+    batch is not written again.  The numbers seen are kept in `{table}_seen`.
     """
-    raw = file_stream(spark, landing, SENSOR_LOG_SCHEMA, files_per_batch)
-    clean = nan_as_null(raw.select(*READING_COLUMNS)).dropDuplicates([BOAT, SEQ])
-    writer = clean.writeStream.format("parquet").option("path", table).outputMode("append")
+    clean = nan_as_null(file_stream(spark, landing, SENSOR_LOG_SCHEMA, files_per_batch).select(*READING_COLUMNS))
+    writer = clean.writeStream.foreachBatch(lambda batch, batch_id: append_unseen(batch, batch_id, table, f"{table}_seen"))
     return run_until_caught_up(writer, checkpoint)
 
 
@@ -121,12 +168,7 @@ def alert_monitor_stream(spark: SparkSession, landing: str, table: str, checkpoi
         F.count_if(F.col("score").isNull()).alias("n_no_score"),
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch_partition(batch, batch_id, table))
     return run_until_caught_up(writer, checkpoint)
 
 
@@ -138,38 +180,70 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     return t.groupBy(*keys).agg(newest.alias("_c")).select(*keys, "_c.*")
 
 
-LAG_STATE = StructType([StructField("recent", StringType())])
+class LagProcessor(StatefulProcessor):
+    """Remembers the last n minute rows of each boat, to give each new one its lags."""
+
+    def __init__(self, keep: list[str], cols: list[str], n: int) -> None:
+        self.keep, self.cols, self.n = keep, cols, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        row = StructType([StructField(POS, LongType()), *[StructField(c, DoubleType()) for c in self.cols]])
+        self.recent = handle.getListState("recent", row)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        yield self.lagged(key, rows)
+
+    def lagged(self, key: tuple, rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        """The new rows by position, with lags; the last n rows are remembered in their place."""
+        new = pd.concat(list(rows)).sort_values(POS, ignore_index=True)
+        old = pd.DataFrame(list(self.recent.get()), columns=[POS, *self.cols])
+        if len(old) and new[POS].iloc[0] <= old[POS].iloc[-1]:
+            raise ValueError(f"boat {key[0]}: position {new[POS].iloc[0]} arrived after {old[POS].iloc[-1]}")
+        both = pd.concat([old.astype("float64"), new[[POS, *self.cols]].astype("float64")], ignore_index=True)
+        last = both.tail(self.n)
+        self.recent.put([(int(r[0]), *[None if pd.isna(x) else float(x) for x in r[1:]]) for r in last.itertuples(index=False)])
+        lags = {f"{c}_lag_{k}": both[c].shift(k).to_numpy()[len(old):] for c in self.cols for k in range(1, self.n + 1)}
+        return pd.concat([new[self.keep], pd.DataFrame(lags)], axis=1)
+
+    def close(self) -> None:
+        pass
+
+
+class ScoringProcessor(LagProcessor):
+    """Scores each new minute row with its boat's model, which is loaded once and then remembered."""
+
+    def __init__(self, spec: FeatureSpec, n_lags: int) -> None:
+        base = spec.base_features()
+        super().__init__([BOAT, MINUTE, *base], base, n_lags)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.model = handle.getValueState("model", StructType([StructField("model", BinaryType())]))
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: object) -> None:
+        self.model.update((initialState["model"].iloc[0],))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        features = self.lagged(key, rows)
+        if self.model.exists():
+            model, low, high, names = pickle.loads(self.model.get()[0])
+            complete = features.dropna(subset=names)
+            if len(complete):
+                score = model.proba(learners.minmax_apply(complete[names].to_numpy(dtype=float), low, high))
+                yield complete[[BOAT, MINUTE]].assign(score=score, alert=(score >= 0.5).astype(float))
 
 
 def stateful_lags(rows: DataFrame, keep: list[str], cols: list[str], n: int) -> DataFrame:
     """Streaming rows of `keep` columns plus lags 1..n of `cols` from the boat's previous rows.
 
     Rows must arrive in position order per boat; the job fails if a batch goes
-    back behind an earlier one, as its lags would be wrong.  The boat's last n rows live
-    in the state store (as JSON), so lags cross batch boundaries and survive a
-    restart.  One group per boat per batch holds only that batch's new rows
-    plus n remembered ones.
+    back behind an earlier one, as its lags would be wrong.  The boat's last n rows
+    are state, so lags cross batch boundaries and survive a restart.
     """
     workers_can_import(rows.sparkSession)
     names = [f"{c}_lag_{k}" for c in cols for k in range(1, n + 1)]
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    out = StructType([*[StructField(c, types[c]) for c in keep], *[StructField(x, DoubleType()) for x in names]])
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches)).sort_values(POS)
-        recent = json.loads(state.get[0]) if state.exists else []
-        hist = pd.DataFrame(recent, columns=[POS, *cols]) if recent else pd.DataFrame(columns=[POS, *cols])
-        if recent and new[POS].iloc[0] <= recent[-1][0]:
-            raise ValueError(f"boat {key[0]}: position {new[POS].iloc[0]} arrived after {recent[-1][0]:.0f}")
-        both = pd.concat([hist.astype("float64"), new[[POS, *cols]].astype("float64")], ignore_index=True)
-        res = new[keep].reset_index(drop=True)
-        lagged = {f"{c}_lag_{k}": both[c].shift(k).to_numpy()[len(hist):] for c in cols for k in range(1, n + 1)}
-        res = pd.concat([res, pd.DataFrame(lagged)], axis=1)
-        tail = both.tail(n)
-        state.update((json.dumps(tail.astype(object).where(tail.notna(), None).values.tolist()),))
-        yield res
-
-    return rows.groupBy(BOAT).applyInPandasWithState(step, out, LAG_STATE, "append", GroupStateTimeout.NoTimeout)
+    out = StructType([*[rows.schema[c] for c in keep], *[StructField(x, DoubleType()) for x in names]])
+    return rows.groupBy(BOAT).transformWithStateInPandas(LagProcessor(keep, cols, n), out, "Append", "None")
 
 
 def lag_stream(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
@@ -185,29 +259,17 @@ def scoring_stream(spark: SparkSession, landing: str, schema: StructType, models
     """Tack probability and alert for each arriving minute row with complete features.
 
     Features are built as for the batch forecast (angle encodings of the
-    minute row, lags 1..n_lags from the boat's previous rows, no label); each
-    micro-batch is then scored like a batch with the models saved at `models`
-    (one per boat), which travel once per (boat, block) group.  Each batch
+    minute row, lags 1..n_lags from the boat's previous rows, no label).  The
+    models saved at `models`, one per boat, are read once, when the query first
+    starts.  Boats without one get no scores.  Each batch
     replaces its own partition of `table`, so a replayed batch is not doubled.
     With `batches`, the query stops after so many; else it takes all that has arrived.
     """
-    from ..operators.backtest import saved_models, score_with_models
-    from ..operators.features import FeatureSpec, encode
-
     spec = FeatureSpec()
-    base = spec.base_features()
     encoded = encode(file_stream(spark, landing, schema, files_per_batch), spec, with_label=False)
-    lagged = stateful_lags(encoded, [BOAT, MINUTE, POS, *base], base, n_lags)
-    names = spec.feature_names(n_lags)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Scoring reads the rows twice; the lag state must be updated once.
-        complete = batch.dropna(how="any", subset=names).persist(StorageLevel.MEMORY_AND_DISK)
-        scored = score_with_models(complete, saved_models(batch.sparkSession, models)).select(BOAT, MINUTE, "score", F.col("prediction").alias("alert"))
-        (scored.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table))
-        complete.unpersist()
-
-    writer = lagged.writeStream.outputMode("append").foreachBatch(write_batch)
+    workers_can_import(spark)
+    known = saved_models(spark, models).select(BOAT, "model").groupBy(BOAT)
+    scored = encoded.groupBy(BOAT).transformWithStateInPandas(
+        ScoringProcessor(spec, n_lags), f"{BOAT} long, {MINUTE} timestamp_ntz, score double, alert double", "Append", "None", initialState=known)
+    writer = scored.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: write_batch_partition(batch, batch_id, table))
     return run_batches(writer, checkpoint, batches) if batches else run_until_caught_up(writer, checkpoint)
