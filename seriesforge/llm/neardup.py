@@ -8,9 +8,10 @@ their weighted Jaccard similarity as probability.
 
 Texts that agree in a band of the signature are candidates, and the exact
 multiset overlap decides.  Copies with the same words are one node from the
-start.  In a large bucket every node is first compared with a few leaders, which
-links most of a family.  What that leaves apart is compared in blocks: signatures
-first, then the shingles of the texts that have a likely partner.
+start.  In a large bucket every node is first compared with a leader, which
+links most of a family.  What that leaves apart is compared in blocks, each pair
+in one bucket only.  Signatures and the number of shingles that a text shares with
+any other decide which texts can have a partner; only these are compared.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ BANDS, BAND_ROWS = 20, 4
 PLACES = BANDS * BAND_ROWS
 #: In buckets of up to so many nodes all are compared with all; in larger ones, with a leader first.
 SMALL_BUCKET = 8
-#: Leaders that a large bucket gets, one after another, as long as its nodes aren't all linked.
-TURNS = 4
+#: Low bits of a bucket's key that hold the number of its band.
+BAND_BITS = 5
 #: Pairs whose signatures agree in fewer places aren't compared exactly.  At a
 #: similarity of 0.8, fewer than one pair in 1,000,000 falls below.
 LEAST_AGREEING = 44
@@ -147,7 +148,7 @@ def overlap(a: str, b: str) -> float:
 
 def _bands(nodes: DataFrame) -> DataFrame:
     """(key, node) for each band of each signature; equal keys are a bucket."""
-    keys = [F.xxhash64(F.lit(i), F.substring("signature", i * 4 * BAND_ROWS + 1, 4 * BAND_ROWS)) for i in range(BANDS)]
+    keys = [F.shiftleft(F.xxhash64(F.lit(i), F.substring("signature", i * 4 * BAND_ROWS + 1, 4 * BAND_ROWS)), BAND_BITS) + i for i in range(BANDS)]
     return nodes.select(F.explode(F.array(*keys)).alias("key"), "node")
 
 
@@ -158,26 +159,15 @@ def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _mixed(labelled: DataFrame, turn: int) -> DataFrame:
-    """(key, size, leader) of the buckets whose nodes aren't all linked yet.
+def _led(bands: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pairs of a large bucket's leader with every other node of it."""
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    return bands.join(large, "key").where("node != leader").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
 
-    The leader comes from another component each turn, however small that is.
-    """
-    first = F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("a"), F.xxhash64("node", F.lit(turn)).alias("b"), "node", "component"))
-    return (labelled.groupBy("key").agg(F.count("*").alias("size"), first.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("key", "size", F.col("leader.node").alias("leader"), F.col("leader.component").alias("led")))
-
-
-def _led(labelled: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Pairs of a large bucket's leader with every node that isn't linked with it yet."""
-    large = mixed.where(F.col("size") > SMALL_BUCKET).withColumnRenamed("key", "bucket")
-    return (labelled.join(large, (F.col("key") == F.col("bucket")) & (F.col("component") != F.col("led")))
-            .select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")))
 
-
-def _all_pairs(labelled: DataFrame, mixed: DataFrame) -> DataFrame:
+def _all_pairs(bands: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each pair of nodes in the small buckets."""
-    small = labelled.join(mixed.where(F.col("size") <= SMALL_BUCKET).select("key"), "key")
+    small = bands.join(buckets.where(F.col("size") <= SMALL_BUCKET).select("key"), "key")
     return (small.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes")).select("nodes", F.posexplode("nodes").alias("i", "a"))
             .select("a", F.explode(F.slice("nodes", F.col("i") + 2, SMALL_BUCKET)).alias("b")))
 
@@ -229,24 +219,61 @@ def _sides(block_pair: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _with_partner(block_pair: pa.Table) -> pa.Table:
-    """(key, node) of the nodes whose signature is near that of a node from another component."""
+    """(key, node) of the nodes that may be alike with a node from another component.
+
+    A pair counts only in the first band that both agree in, as it is compared
+    there.  Two texts can't have more shingles in common than either shares
+    with any other text, which bounds their similarity.
+    """
     one, two, component = _sides(block_pair)
-    signs = np.frombuffer(b"".join(block_pair.column("data").to_pylist()), np.uint32).reshape(-1, PLACES).T.copy()
+    data = block_pair.column("data").combine_chunks()
+    signs = np.frombuffer(b"".join(data.field("signature").to_pylist()), np.uint32).reshape(-1, PLACES).T.copy()
     agreeing = np.zeros((len(one), len(two)), np.uint8)
-    for place in signs:
-        agreeing += place[one][:, None] == place[two]
-    near = (agreeing >= LEAST_AGREEING) & (component[one][:, None] != component[two])
+    first = np.full(agreeing.shape, BANDS, np.uint8)
+    for band in range(BANDS):
+        places = [place[one][:, None] == place[two] for place in signs[band * BAND_ROWS : (band + 1) * BAND_ROWS]]
+        agreeing += np.sum(places, axis=0, dtype=np.uint8)
+        np.minimum(first, np.where(np.all(places, axis=0), band, BANDS), out=first, casting="unsafe")
+    size, shared = (data.field(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in ("size", "shared"))
+    common = np.minimum(shared[one][:, None], shared[two])
+    possible = common >= (SIMILARITY - 1e-9) * (size[one][:, None] + size[two] - common)
+    own = first == block_pair.column("key")[0].as_py() & ((1 << BAND_BITS) - 1)
+    near = own & possible & (agreeing >= LEAST_AGREEING) & (component[one][:, None] != component[two])
     return block_pair.select(["key", "node"]).take(np.union1d(one[near.any(axis=1)], two[near.any(axis=0)]))
 
 
-def common_shingles(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Size of the multiset overlap of each text in `one` with each in `two`."""
-    # The k-th occurrence of a shingle is an element of its own, so plain sets overlap by the same number.
+def elements(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The k-th occurrence of a shingle in a text as an element of its own, so plain sets overlap as the multisets do."""
     times = weight.astype(np.int64)
     nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    elements, text = np.repeat(hashes, times), np.repeat(text, times)
-    elements[nth > 0] = words.mix(elements[nth > 0] + nth[nth > 0].astype(np.uint64))
-    _, element, count = np.unique(elements, return_inverse=True, return_counts=True)
+    found = np.repeat(hashes, times)
+    found[nth > 0] = words.mix(found[nth > 0] + nth[nth > 0].astype(np.uint64))
+    return found, np.repeat(text, times)
+
+
+def shared_sizes(texts: DataFrame) -> DataFrame:
+    """(node, size, shared): a text's shingles, and how many of them any other of the texts has too."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.text_slices(batch.column(1)):
+                found, text = elements(*multiset(*shingles(part)))
+                order = np.argsort(text, kind="stable")
+                ends = np.r_[0, np.searchsorted(text[order], np.arange(len(part)), side="right")].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), pa.ListArray.from_arrays(ends, found[order].view(np.int64))],
+                                                 ["node", "elements"])
+
+    listed = texts.select("node", "text").mapInArrow(split, "node binary, elements array<long>")
+    listed = rows.stored(listed, "text-shingles")
+    alone = (listed.select("node", F.explode("elements").alias("element")).groupBy("element").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+             .where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
+    return listed.select("node", F.size("elements").alias("size")).join(alone, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+def common_shingles(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Size of the multiset overlap of each text in `one` with each in `two`."""
+    found, text = elements(hashes, text, weight)
+    _, element, count = np.unique(found, return_inverse=True, return_counts=True)
     shared = count[element] > 1
     element, text = np.unique(element[shared], return_inverse=True)[1], text[shared]
     order = np.argsort(element, kind="stable")
@@ -281,15 +308,19 @@ def _alike(block_pair: pa.Table) -> pa.Table:
     return pa.table({"a": node.take(a[once]), "b": node.take(b[once])})
 
 
-def _left_apart(labelled: DataFrame, mixed: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+def _left_apart(bands: DataFrame, labels: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between nodes of large buckets that no leader has linked, found by comparing all such nodes.
 
     The work grows with the square of what is apart in a bucket, but no pair of
     texts is ever a row: a task compares two blocks.
     """
-    apart = labelled.join(mixed.where(F.col("size") > SMALL_BUCKET).select("key"), "key")
-    likely = (_block_pairs(apart.join(signed.withColumnRenamed("signature", "data"), "node").withColumn("share", F.lit(1 / BLOCK_NODES)))
-              .groupBy("key", "one", "two").applyInArrow(_with_partner, "key long, node binary"))
+    labelled = _labelled(bands, labels)
+    mixed = labelled.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = rows.stored(labelled.join(mixed.where((F.col("low") < F.col("high")) & (F.col("size") > SMALL_BUCKET)).select("key"), "key"), "left-apart")
+    known = signed.join(shared_sizes(texts.join(apart.select("node"), "node", "left_semi")), "node")
+    # A text that shares too few of its shingles with all others together has no partner.
+    known = known.where(F.col("shared") >= (SIMILARITY - 1e-9) * F.col("size")).select("node", F.struct("signature", "size", "shared").alias("data"))
+    likely = _block_pairs(apart.join(known, "node").withColumn("share", F.lit(1 / BLOCK_NODES))).groupBy("key", "one", "two").applyInArrow(_with_partner, "key long, node binary")
     likely = rows.stored(likely.distinct(), "likely-partners")
     share = F.greatest(F.lit(1 / BLOCK_NODES), F.octet_length("data") / BLOCK_BYTES)
     near = apart.join(likely, ["key", "node"]).join(texts.withColumnRenamed("text", "data"), "node").withColumn("share", share)
@@ -326,31 +357,19 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     drawn = rows.stored(sketches(docs, id_column, text_column), "signatures")
     nodes = drawn.where("signature is not null").groupBy("node").agg(F.first("signature").alias("signature"))
     bands = rows.stored(_bands(nodes), "bands")
-    links, labels = None, None
-    for turn in range(TURNS):
-        labelled = _labelled(bands, labels)
-        mixed = rows.stored(_mixed(labelled, turn), "mixed-buckets")
-        if turn == 0:
-            bands = labelled = rows.stored(labelled.join(mixed.select("key"), "key"), "shared-bands")
-            bands = bands.drop("component")
-            shared = labelled.select("node").distinct()
-            signed = rows.stored(nodes.join(shared, "node").select("node", "signature"), "shared-signatures")
-            texts = docs.select(text_node(text_column).alias("node"), F.col(text_column).alias("text")).join(shared, "node", "left_semi")
-            texts = rows.stored(texts.groupBy("node").agg(F.first("text").alias("text")), "shared-texts")
-            pairs = _led(labelled, mixed).union(_all_pairs(labelled, mixed))
-        elif mixed.where(F.col("size") > SMALL_BUCKET).isEmpty():
-            break
-        else:
-            pairs = _led(labelled, mixed)
-        new = rows.stored(_verified(pairs, signed, texts), "links")
-        links = new if links is None else links.union(new)
-        labels = components(links)
-    else:
-        labelled = _labelled(bands, labels)
-        mixed = rows.stored(_mixed(labelled, TURNS), "mixed-buckets")
-        if not mixed.where(F.col("size") > SMALL_BUCKET).isEmpty():
-            new = rows.stored(_left_apart(labelled, mixed, signed, texts), "links")
-            labels = components(links.union(new))
+    leader = F.min(F.struct(F.xxhash64("node").alias("a"), "node"))
+    buckets = rows.stored(bands.groupBy("key").agg(F.count("*").alias("size"), leader.alias("leader")).where("size > 1").select("key", "size", "leader.node").toDF(
+        "key", "size", "leader"), "buckets")
+    bands = rows.stored(bands.join(buckets.select("key"), "key"), "shared-bands")
+    shared = bands.select("node").distinct()
+    signed = rows.stored(nodes.join(shared, "node").select("node", "signature"), "shared-signatures")
+    texts = docs.select(text_node(text_column).alias("node"), F.col(text_column).alias("text")).join(shared, "node", "left_semi")
+    texts = rows.stored(texts.groupBy("node").agg(F.first("text").alias("text")), "shared-texts")
+    links = rows.stored(_verified(_led(bands, buckets).union(_all_pairs(bands, buckets)), signed, texts), "links")
+    labels = components(links)
+    more = rows.stored(_left_apart(bands, labels, signed, texts), "links")
+    if not more.isEmpty():
+        labels = components(links.union(more))
     member = rows.stored(_labelled(drawn.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("node")).alias("node")), labels), "members")
     classes = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return member.join(classes, "component", "left").select(
