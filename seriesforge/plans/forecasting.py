@@ -7,6 +7,8 @@ retraining every 20 minutes.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,6 +210,38 @@ def score_unlabelled(spark: SparkSession, root: str, w: int = W, model_path: str
     return spark.read.schema(scored.schema).parquet(scores)
 
 
+def drift(rows: DataFrame, features: list[str], w: int) -> DataFrame:
+    """How far each later day's values of a feature lie from those of the boat's first w rows.
+
+    rows has boat_id, minute, r (the row's number within the boat) and the
+    features.  Result: boat_id, day, feature, n (rows of the day) and drift, the
+    largest distance between the two distribution functions (0 to 1).  Boats
+    without later rows have none.
+    """
+    later = rows.where(F.col("r") >= w).withColumn("day", F.to_date(MINUTE))
+    # A group holds one day of minutes and one training window, however long the series is.
+    trained = rows.where(F.col("r") < w).join(later.select(BOAT, "day").distinct(), BOAT)
+    trained = trained.toDF(*trained.columns)  # columns of its own, as both sides come from the same rows
+
+    def distances(key: tuple, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for c in features:
+            a, b = np.sort(old[c].to_numpy()), np.sort(new[c].to_numpy())
+            x = np.concatenate([a, b])
+            share = lambda values: np.searchsorted(values, x, side="right") / len(values)
+            out.append((key[0], key[1], c, len(b), float(np.abs(share(a) - share(b)).max())))
+        return pd.DataFrame(out, columns=[BOAT, "day", "feature", "n", "drift"])
+
+    return trained.groupBy(BOAT, "day").cogroup(later.groupBy(BOAT, "day")).applyInPandas(distances, f"{BOAT} long, day date, feature string, n long, drift double")
+
+
+def input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of every model input, per boat and day after its training rows, to tell when a model needs retraining."""
+    base = DEFAULT.base_features()
+    rows = features_for(spark, root, log="passage_log").select(BOAT, MINUTE, "r", *[F.round(c, 6).alias(c) for c in base])
+    return drift(rows, base, W)
+
+
 #: Leading bits of a row's random number that choose its group; a group is sorted by one task.
 SHUFFLE_BITS = 16
 
