@@ -93,9 +93,9 @@ def window_weights(rows: DataFrame, w: int, v: int) -> DataFrame:
     return ones.select(BOAT, "fold_id", F.inline(classes)).where(F.col("n_class") > 0).withColumn("weight", F.lit(float(w)) / (2.0 * F.col("n_class")))
 
 
-def _single(spark: SparkSession, root: str, run: RunConfig) -> DataFrame:
+def _single(spark: SparkSession, root: str, run: RunConfig, log: str = "sensor_log") -> DataFrame:
     """Run a backtest, write its forecasts, and read them from there."""
-    return stored_forecasts(run_backtests([(run, features_for(spark, root))]), new_folder(spark, "backtest")).drop("run_id")
+    return stored_forecasts(run_backtests([(run, features_for(spark, root, log=log))]), new_folder(spark, "backtest")).drop("run_id")
 
 
 def stored_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
@@ -108,9 +108,9 @@ def _run(model: str, run_id: int = 0, **kw) -> RunConfig:
     return RunConfig(run_id, model, tuple(DEFAULT.feature_names(LAGS)), W, V, **kw)
 
 
-def backtest_logreg(spark: SparkSession, root: str) -> DataFrame:
+def backtest_logreg(spark: SparkSession, root: str, log: str = "sensor_log") -> DataFrame:
     """Rolling L2 logistic regression, balanced weights, C = 100."""
-    return _single(spark, root, _run("logreg", reg_c=100.0))
+    return _single(spark, root, _run("logreg", reg_c=100.0), log)
 
 
 def backtest_gbt_balanced(spark: SparkSession, root: str) -> DataFrame:
