@@ -151,8 +151,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """Documents that hold a benchmark item: one row (doc_id, item_id, item_words, score) for each pair.
 
     score is the best alignment in words.  A pair counts from 60 % of the
-    item's words and from 8 words on; a shorter item must be there in full.
-    Null and empty texts hold nothing.
+    item's words and from 8 words on; an item of 5 to 7 words must be there in
+    full, and one of fewer words is never found.  Null and empty texts hold nothing.
     """
     spark = docs.sparkSession
     session.workers_can_import(spark)
