@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -50,3 +51,21 @@ def test_filter_keeps_columns_with_clashing_names(spark):
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns and kept.collect() == docs.where("doc_id = 1").collect()
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_abusive_words_are_learned_from_labels(spark):
+    """Made-up words stand for insults; toxic texts use them with changing endings."""
+    rng = random.Random(3)
+    prose = lambda: [f"w{rng.randrange(300)}ord" for _ in range(90)]
+    insult = lambda: rng.choice(["zorgl", "Äxmur"]) + rng.choice(["", "en", "ish", "s"])
+    docs = [(i, " ".join(prose() + ([insult() for _ in range(4)] if i % 4 == 0 else []))) for i in range(400)]
+    copied = " ".join(prose() + ["onlyhere"] * 2)
+    docs += [(1000 + i, f"{copied} {i}") for i in range(40)] + [(None, "x"), (2000, None), (2001, "")]
+    labels = [(i, int(i % 4 == 0)) for i in range(200)] + [(1000 + i, 1) for i in range(40)] + [(None, 1), (2000, 1), (2001, None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    stems = quality.abusive_stems(table, known)
+    assert stems == ["zorgl", "Äxmur"]
+    kept = {r["doc_id"] for r in quality.keep_good(table.where("doc_id between 200 and 399"), abusive=stems).collect()}
+    assert kept == {i for i in range(200, 400) if i % 4}
+    assert quality.abusive_stems(table, known.limit(0)) == quality.abusive_stems(table.limit(0), known) == []
