@@ -15,8 +15,9 @@ from seriesforge.llm import contamination, linedup, neardup, packing, quality, r
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality.keep_good(docs)
+    """Drop documents that the quality rules reject; labels teach what is abusive."""
+    stems = quality.abusive_stems(docs, rows.read_table(spark, folder, "labels"))
+    return quality.keep_good(docs, abusive=[*quality.ABUSIVE_WORDS, *stems])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
