@@ -39,11 +39,12 @@ class RunConfig:
     reg_c: float | None = None
     pos_weight: float | None = None
     pca_components: int = 0
+    horizon: int = 0  # positions between a row and its label; later labels aren't known yet when a fold is fitted
     params: dict = field(default_factory=dict)
 
 
-#: Models that one task fits at most; the rows of a chunk are read again for the next one.
-MOST_FOLDS = 64
+#: Folds of a chunk at most.  Fitting takes far longer than copying rows to the next chunk.
+MOST_FOLDS = 16
 
 
 def folds_per_chunk(train_window: int, valid_window: int) -> int:
@@ -96,11 +97,14 @@ def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
 
     Each run comes with its feature table: boat_id, minute, pos, r, n (feature
     rows of the boat), tacking and the feature columns that the run names.  The
-    features travel as one array, so runs of any width share a table.
+    features travel as one array, so runs of any width share a table.  With a
+    boolean column `refit`, only folds that validate a row where it holds are
+    fitted; rows that these folds don't use may be missing.
     """
     by_id = {run.run_id: run for run, _ in runs}
     parts = [chunk_rows(features.select(F.lit(run.run_id).cast("long").alias("run_id"), BOAT, MINUTE, POS, "r", "n", LABEL,
-                                        F.array(*run.features).alias("_x")), run) for run, features in runs]
+                                        F.array(*run.features).alias("_x"),
+                                        (F.col("refit") if "refit" in features.columns else F.lit(True)).alias("_fit")), run) for run, features in runs]
     rows = reduce(DataFrame.union, parts)
 
     def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -113,14 +117,16 @@ def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
         r = pdf["r"].to_numpy()
         x = np.stack(pdf["_x"].to_numpy())
         y = pdf[LABEL].to_numpy(dtype=float)
+        pos, fit = pdf[POS].to_numpy(), pdf["_fit"].to_numpy(dtype=bool)
         n_folds = max(0, math.ceil((n - w) / v))
         window = learners.MovingWindow(x) if run.pca_components else None
         out = []
         for i in range(chunk * k, min((chunk + 1) * k, n_folds)):
             tr = (r >= i * v) & (r < i * v + w)
             va = (r >= w + i * v) & (r < min(w + (i + 1) * v, n))
-            if not va.any():
+            if not fit[va].any():
                 continue
+            tr &= pos + run.horizon <= pos[va][0]
             xtr, xva = x[tr], x[va]
             if window:
                 window.move(i * v - r[0], i * v + w - r[0])
@@ -137,8 +143,12 @@ def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
         res["run_id"] = run.run_id
         return res[["run_id", BOAT, MINUTE, POS, "fold_id", LABEL, "prediction"]]
 
-    workers_can_import(rows.sparkSession)
-    return rows.groupBy("run_id", BOAT, "_chunk").applyInPandas(fit_chunk, FORECAST_SCHEMA)
+    spark = rows.sparkSession
+    workers_can_import(spark)
+    # Chunks are small in bytes but slow to fit, so they are spread by number; Spark would join them into few tasks by size.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = rows.repartition(tasks, "run_id", BOAT, "_chunk")
+    return spread.groupBy("run_id", BOAT, "_chunk").applyInPandas(fit_chunk, FORECAST_SCHEMA)
 
 
 def fold_bounds(features: DataFrame, names: list[str], train_window: int, valid_window: int) -> DataFrame:
