@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesforge.operators.backtest import RunConfig, _fit_predict, run_backtests, saved_models
+from seriesforge.operators.backtest import RunConfig, _fit_predict, chunk_rows, run_backtests, saved_models
 from seriesforge.plans import forecasting
 from seriesforge.session import new_folder
 
@@ -53,6 +53,13 @@ def test_chunked_backtest_equals_direct_loop(features, model, kw):
         assert row.prediction == pred
 
 
+def test_rows_are_copied_a_few_times_only(spark):
+    rows = spark.range(3000).selectExpr("1L AS boat_id", "id AS r", "3000L AS n").union(spark.range(1080).selectExpr("2L", "id", "1080L"))
+    copies = chunk_rows(rows, RunConfig(0, "logreg", (), 1080, 1)).groupBy("boat_id", "r").count().toPandas()
+    assert set(copies["boat_id"]) == {1} and len(copies) == 3000  # boat 2 has no row to forecast
+    assert copies["count"].max() <= 6
+
+
 def test_fold_laws(spark, data_dir):
     folds = forecasting.fold_table(spark, f"{data_dir}/sf0.1", W, V).toPandas()
     feats = forecasting.features_for(spark, f"{data_dir}/sf0.1").select("boat_id", "pos", "r", "n").toPandas()
