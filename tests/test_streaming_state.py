@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from seriesforge.schema import ALERTS_SCHEMA
 from seriesforge.session import new_folder
 from seriesforge.streaming import jobs
 
@@ -22,3 +23,16 @@ def test_late_copies_are_dropped_and_repeated_batches_change_nothing(spark, monk
     stored = spark.read.schema("boat_id long, seq long, batch_id long").parquet(table).collect()
     assert sorted((r["batch_id"], r["boat_id"], r["seq"]) for r in stored) == sorted(
         (k, b, s + (b - 1) * 70_000) for k, seqs in expected.items() for s in seqs for b in (1, 2))
+
+
+def test_a_batch_opens_one_partition_of_state_per_core(spark, tmp_path):
+    spark.createDataFrame([(1, 7, None, None, "a", 0.5, 1.0)], ALERTS_SCHEMA).write.parquet(str(tmp_path / "landed"))
+    usual = spark.conf.get(jobs.PARTITIONS)
+    spark.conf.set(jobs.PARTITIONS, 50)
+    try:
+        query = jobs.alert_monitor_stream(spark, *[str(tmp_path / name) for name in ("landed", "counts", "checkpoint")])
+        assert spark.conf.get(jobs.PARTITIONS) == "50"
+    finally:
+        spark.conf.set(jobs.PARTITIONS, usual)
+    state = query.recentProgress[0]["stateOperators"]
+    assert len(state) == 2 and {s["numShufflePartitions"] for s in state} == {spark.sparkContext.defaultParallelism}
