@@ -1,10 +1,10 @@
 """Finding licence notices in text with a classifier trained on paragraphs.
 
-Word and word-pair features go into a sparse multinomial logistic regression over
-licence families and ordinary text.  Probabilities are calibrated on
-paragraphs that the fit hasn't seen: below the resulting threshold a notice is
-"unknown".  A family is named only if the paragraph also shares enough wording
-with one of its templates.
+The words and word pairs that notices in common use have go into a sparse
+multinomial logistic regression over licence families and ordinary text.  It
+learns from every paragraph of the corpus, and so does the probability from
+which a paragraph is a notice.  A family is named only if the paragraph also shares
+enough wording with one of its templates; else the notice is "unknown".
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ TEMPLATES = {
 FAMILIES = tuple(sorted(TEMPLATES))
 ORDINARY = len(FAMILIES)  # class of text that is no notice
 
-#: Ordinary paragraphs to fit and calibrate on, at most; variants made of each template.
-BACKGROUND, VARIANTS = 4000, 40
+#: Variants made of each template; weight of all ordinary text, as a multiple of theirs.
+VARIANTS, BACKGROUND = 40, 8
 FEATURES = 1 << 14
 #: Share of ordinary paragraphs that may pass for a notice, by calibration.
 FALSE_ALARMS = 0.001
@@ -63,10 +63,14 @@ def _pairs(words: Column) -> Column:
                       lambda a, b: F.concat_ws(" ", a, b))
 
 
-def _terms(paragraphs: DataFrame) -> DataFrame:
-    """paragraphs (with a text column) plus `terms`, their words and word pairs."""
-    split = paragraphs.withColumn("words", _words(F.col("text")))
-    return split.withColumn("terms", F.concat("words", _pairs(F.col("words")))).drop("words")
+def _every_term(text: Column) -> Column:
+    return F.concat(_words(text), _pairs(_words(text)))
+
+
+def _template_terms(spark: SparkSession) -> Column:
+    """The words and word pairs of all templates, as a constant."""
+    terms = F.array_distinct(F.flatten(F.array(*[_every_term(F.lit(t)) for f in FAMILIES for t in TEMPLATES[f]])))
+    return F.lit(spark.range(1).select(terms).first()[0])
 
 
 def _wording(terms: Column, family: Column) -> Column:
@@ -76,37 +80,36 @@ def _wording(terms: Column, family: Column) -> Column:
     return F.coalesce(*[F.when(family == i, F.array_max(F.array(*[share(t) for t in TEMPLATES[f]]))) for i, f in enumerate(FAMILIES)])
 
 
-def _examples(paragraphs: DataFrame) -> DataFrame:
-    """(text, label, fit) to learn from: templates with words missing, and ordinary paragraphs of the corpus.
-
-    The background is a fixed sample, the paragraphs with the smallest hashes; those that mention a licence are left out.
-    """
-    spark = paragraphs.sparkSession
+def _notices(spark: SparkSession) -> DataFrame:
+    """(terms, label) of the templates, whole and with words missing."""
     notices = spark.createDataFrame([(t, i) for i, f in enumerate(FAMILIES) for t in TEMPLATES[f]], "text string, label int")
     copies = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
     stays = lambda w, i: (F.col("copy") == 0) | (F.pmod(F.xxhash64(w, i, F.col("copy")), F.lit(10)) > 0)
-    variants = copies.select(F.array_join(F.filter(F.split("text", " "), stays), " ").alias("text"), "label", (F.col("copy") % 4 > 0).alias("fit"))
-    ordinary = (paragraphs.select("text", F.xxhash64("text").alias("hash")).where("length(text) between 1 and 2000")
-                .where(~F.lower("text").rlike("licen[cs]|redistribut|copyright|permission"))
-                .orderBy("hash").limit(BACKGROUND)
-                # Notices are short, so each paragraph's first words are an example too: shortness alone must not tell.
-                .withColumn("text", F.explode(F.array(F.col("text"), F.substring_index("text", " ", 5)))).select("text", F.lit(ORDINARY).alias("label"), (F.pmod("hash", F.lit(2)) == 0).alias("fit")))
-    # A table may hold nothing but notices; the empty text keeps the class of ordinary text in the model.
-    nothing = spark.range(1).select(F.lit("").alias("text"), F.lit(ORDINARY).alias("label"), F.lit(True).alias("fit"))
-    return variants.union(ordinary).union(nothing)
+    return copies.select(_every_term(F.array_join(F.filter(F.split("text", " "), stays), " ")).alias("terms"), "label")
 
 
 def train(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier, and the probability of being a notice from which one is named."""
-    examples = rows.stored(_terms(_examples(paragraphs)), "licence-examples")
+    """The classifier, and the probability of being a notice from which one is named.
+
+    paragraphs has `terms`, `opening` (the terms of the first words) and
+    `mentions`, whether the text speaks of licences; all others are ordinary text.
+    """
+    spark = paragraphs.sparkSession
+    notices = _notices(spark).select(F.array_intersect("terms", _template_terms(spark)).alias("terms"), "label")
+    # Notices are short, so each paragraph's first words are an example too: shortness alone must not tell.
+    ordinary = paragraphs.where(~F.col("mentions")).select(F.explode(F.array("terms", "opening")).alias("terms"), F.lit(ORDINARY).alias("label"))
+    # A table may hold nothing but notices; the empty text keeps the class of ordinary text in the model.
+    ordinary = ordinary.union(spark.range(1).select(F.array().cast("array<string>"), F.lit(ORDINARY)))
+    # However large the corpus, ordinary text must not outweigh the notices.
+    weight = min(1.0, BACKGROUND * notices.count() / ordinary.count())
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    regression = LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, featuresCol="features", labelCol="label",
+    regression = LogisticRegression(family="multinomial", maxIter=40, regParam=0.001, featuresCol="features", labelCol="label", weightCol="weight",
                                     probabilityCol="probability", predictionCol="prediction", rawPredictionCol="raw")
-    model = PipelineModel([hashing, regression.fit(hashing.transform(examples.where("fit")))])
-    unseen = model.transform(examples.where(~F.col("fit") & (F.col("label") == ORDINARY)))
-    alarm = unseen.select((1 - F.get(vector_to_array("probability"), F.lit(ORDINARY))).alias("p"))
-    threshold = alarm.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0]
-    return model, max(threshold or 0.0, 0.5)
+    examples = notices.withColumn("weight", F.lit(1.0)).union(ordinary.withColumn("weight", F.lit(weight)))
+    model = PipelineModel([hashing, regression.fit(hashing.transform(examples))])
+    alarm = model.transform(ordinary).groupBy(F.round(1 - F.get(vector_to_array("probability"), F.lit(ORDINARY)), 4).alias("p")).count()
+    threshold = alarm.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS), F.col("count"))).first()[0]
+    return model, max(threshold, 0.5)
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -117,10 +120,15 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     lines is mostly unknown.  Null and empty texts, and empty tables, have no
     paragraphs; repeated rows are reported each.
     """
-    paragraphs = (docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("paragraph", "text"))
-                  .where("trim(text) != ''"))
+    lines = (docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("paragraph", "text"))
+             .where("trim(text) != ''"))
+    # Words that no template has can't speak for a notice.  What is left is small, and stored, as fitting reads it several times.
+    known = _template_terms(docs.sparkSession)
+    terms = lambda text: F.array_intersect(_every_term(text), known).alias("terms")
+    paragraphs = rows.stored(lines.select("id", "paragraph", terms(F.col("text")), terms(F.substring_index("text", " ", 5)).alias("opening"),
+                                          F.lower("text").rlike("licen[cs]|redistribut|copyright|permission").alias("mentions")), "licence-terms")
     model, threshold = train(paragraphs)
-    scored = model.transform(_terms(paragraphs)).withColumn("p", vector_to_array("probability"))
+    scored = model.transform(paragraphs).withColumn("p", vector_to_array("probability"))
     notices = scored.where((1 - F.get("p", F.lit(ORDINARY))) >= threshold).select(
         "id", "paragraph", "terms", F.slice("p", 1, len(FAMILIES)).alias("p"))
     likely = notices.withColumn("family", F.array_position("p", F.array_max("p")).cast("int") - 1).withColumn("wording", _wording(F.col("terms"), F.col("family")))

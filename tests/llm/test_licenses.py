@@ -27,3 +27,11 @@ def test_a_table_of_notices_only(spark):
     found = sorted((r["doc_id"], r["family"]) for r in licenses.scan(docs).collect())
     assert found == [(1, "MIT"), (2, "Apache-2.0"), (2, "Apache-2.0")]
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_long_lines_are_learned_from_too(spark):
+    rng = random.Random(3)
+    # Made-up prose of the words that notices have, in lines of more than 2,000 characters.
+    words = "this work is free software under the general public terms of version source code project commons attribution international mozilla apache".split()
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=400))) for i in range(200)] + [(200, "Released under the MIT License.")], "doc_id long, text string")
+    assert [(r["doc_id"], r["family"]) for r in licenses.scan(docs).collect()] == [(200, "MIT")]
