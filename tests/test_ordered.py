@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seriesforge.operators.clean import clean_readings
 from seriesforge.operators.ordered import forward_fill, position, positional_lags, previous_row, with_block
+from seriesforge.schema import SENSOR_LOG_SCHEMA
 
 
 def series(spark):
@@ -71,3 +73,15 @@ def test_lags_need_no_more_than_one_block_of_halo(spark):
     got = positional_lags(df, ["k"], "pos", ["v"], 2, block_size=3).orderBy("pos").toPandas()
     assert got["v_lag_2"].iloc[2:].tolist() == list(np.arange(0, 18, dtype=float))
     assert got["v_lag_2"].iloc[:2].isna().all()
+
+
+def tasks_of(df) -> int:
+    """How many tasks the rows come from."""
+    return len({row["task"] for row in df.withColumn("task", F.spark_partition_id()).collect()})
+
+
+def test_clean_readings_stay_spread_however_small_they_are_packed(spark):
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SENSOR_LOG_SCHEMA if f.name not in ("boat_id", "seq")]
+    log = spark.range(64).select((F.col("id") % 2).alias("boat_id"), (F.col("id") * 1000).alias("seq"), *nothing)
+    clean = clean_readings(log, block_size=1000)
+    assert clean.count() == 64 and tasks_of(clean) > 4
