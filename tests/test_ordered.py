@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesforge.operators.clean import clean_readings
-from seriesforge.operators.ordered import forward_fill, position, positional_lags, previous_row, with_block
+from seriesforge.operators.ordered import forward_fill, position, positional_lags, previous_row, trailing_time_mean, with_block
 from seriesforge.schema import SENSOR_LOG_SCHEMA
 
 
@@ -85,3 +85,11 @@ def test_clean_readings_stay_spread_however_small_they_are_packed(spark):
     log = spark.range(64).select((F.col("id") % 2).alias("boat_id"), (F.col("id") * 1000).alias("seq"), *nothing)
     clean = clean_readings(log, block_size=1000)
     assert clean.count() == 64 and tasks_of(clean) > 4
+
+
+def test_time_windows_stay_spread_and_reach_over_block_edges(spark):
+    rows = spark.range(1280).selectExpr("id % 2 AS k", "id DIV 2 * 10000000 AS us", "CAST(id DIV 2 AS DOUBLE) AS v")
+    means = trailing_time_mean(rows, ["k"], "us", "v", 59, "mean", block_seconds=100)
+    assert tasks_of(means) > 4
+    got = [r["mean"] for r in means.where("k = 1").orderBy("us").collect()]
+    assert got == [np.mean(range(max(0, i - 5), i + 1)) for i in range(640)]
