@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import math
 import pickle
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import workers_can_import
+from ..session import shuffle_partitions, workers_can_import
 from ..schema import BOAT, LABEL, MINUTE, POS
 from . import learners
 
@@ -54,9 +54,12 @@ def folds_per_chunk(train_window: int, valid_window: int) -> int:
     return max(1, math.ceil(SPAN * train_window / valid_window))
 
 
-def chunk_rows(features: DataFrame, run: RunConfig) -> DataFrame:
-    """Assign each feature row to every chunk of K folds that needs it (train or validate)."""
-    w, v = run.train_window, run.valid_window
+def chunk_rows(features: DataFrame, run: RunConfig, step: int | None = None) -> DataFrame:
+    """Assign each feature row to every chunk of K folds that needs it (train or validate).
+
+    With `step`, folds are taken to be that many rows apart.
+    """
+    w, v = run.train_window, step or run.valid_window
     span = folds_per_chunk(w, v) * v
     r = F.col("r")
     lo = F.greatest(F.lit(0), F.ceil((r - w - span + 1) / span)).cast("long")
@@ -64,13 +67,17 @@ def chunk_rows(features: DataFrame, run: RunConfig) -> DataFrame:
     return features.where((F.col("n") > w) & (lo <= hi)).withColumn("_chunk", F.explode(F.sequence(lo, hi)))
 
 
-def _fit_predict(model: str, run: RunConfig, xtr, ytr, xva):
-    """Fit one fold and return (0/1 predictions, probabilities, fitted model)."""
+def _fit_predict(model: str, run: RunConfig, xtr, ytr, xva, before: tuple | None = None):
+    """Fit one fold and return (0/1 predictions, probabilities, fitted model).
+
+    `before` is the fitted model of a fold with nearly the same rows, from which the search for a logistic model starts.
+    """
     lo, hi = learners.minmax_fit(xtr)
     xtr_s, xva_s = learners.minmax_apply(xtr, lo, hi), learners.minmax_apply(xva, lo, hi)
     if model == "logreg":
+        start = learners.rescaled(before[0], before[1:], (lo, hi)) if before else None
         m = learners.fit_logistic(xtr_s, ytr, run.reg_c if run.reg_c is not None else 1.0,
-                                  learners.balanced_weights(ytr))
+                                  learners.balanced_weights(ytr), start=start)
     elif model == "gbt_balanced":
         m = learners.fit_gbt(xtr_s, ytr, learners.balanced_weights(ytr), learners.GBT_BALANCED)
     elif model == "gbt_weighted":
@@ -94,6 +101,27 @@ def _empty(dtypes: dict[str, str]) -> pd.DataFrame:
 FORECAST_SCHEMA = "run_id long, boat_id long, minute timestamp_ntz, pos long, fold_id long, tacking double, prediction double"
 
 
+def shared_fits(runs: list[tuple[RunConfig, DataFrame]]) -> list[tuple[list[RunConfig], int, DataFrame]]:
+    """Runs that differ only in how often they fit, with the rows after which all their folds begin together, and their features.
+
+    Folds that begin at the same row have the same training window, and so the same model.
+    """
+    alike: dict[tuple, tuple[list[RunConfig], DataFrame]] = {}
+    for run, features in runs:
+        alike.setdefault((id(features), json.dumps(asdict(replace(run, run_id=0, valid_window=0)))), ([], features))[0].append(run)
+    out = []
+    for members, features in alike.values():
+        step = math.lcm(*[run.valid_window for run in members])
+        together = step <= members[0].train_window  # else chunks would get long
+        out += [(members, step, features)] if together else [([run], run.valid_window, features) for run in members]
+    return out
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by keys to many tasks: groups are small in bytes but slow to fit, and Spark would join them into few tasks by size."""
+    return rows.repartition(max(4 * rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
     """Forecast rows of every run: one row per validation row, prediction 0/1.
 
@@ -103,54 +131,55 @@ def run_backtests(runs: list[tuple[RunConfig, DataFrame]]) -> DataFrame:
     boolean column `refit`, only folds that validate a row where it holds are
     fitted; rows that these folds don't use may be missing.
     """
-    by_id = {run.run_id: run for run, _ in runs}
-    parts = [chunk_rows(features.select(F.lit(run.run_id).cast("long").alias("run_id"), BOAT, MINUTE, POS, "r", "n", LABEL,
-                                        F.array(*run.features).alias("_x"),
-                                        (F.col("refit") if "refit" in features.columns else F.lit(True)).alias("_fit")), run) for run, features in runs]
+    shared = shared_fits(runs)
+    by_id = {members[0].run_id: (members, step) for members, step, _ in shared}
+    parts = [chunk_rows(features.select(F.lit(members[0].run_id).cast("long").alias("run_id"), BOAT, MINUTE, POS, "r", "n", LABEL,
+                                        F.array(*members[0].features).alias("_x"),
+                                        (F.col("refit") if "refit" in features.columns else F.lit(True)).alias("_fit")), members[0], step)
+             for members, step, features in shared]
     rows = reduce(DataFrame.union, parts)
 
     def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        run = by_id[int(pdf["run_id"].iloc[0])]
-        w, v = run.train_window, run.valid_window
-        k = folds_per_chunk(w, v)
-        chunk = int(pdf["_chunk"].iloc[0])
+        members, step = by_id[int(pdf["run_id"].iloc[0])]
+        run = members[0]
+        w = run.train_window
+        span = folds_per_chunk(w, step) * step
+        first = int(pdf["_chunk"].iloc[0]) * span
         n = int(pdf["n"].iloc[0])
         pdf = pdf.sort_values("r")
         r = pdf["r"].to_numpy()
         x = np.stack(pdf["_x"].to_numpy())
         y = pdf[LABEL].to_numpy(dtype=float)
         pos, fit = pdf[POS].to_numpy(), pdf["_fit"].to_numpy(dtype=bool)
-        n_folds = max(0, math.ceil((n - w) / v))
         window = learners.MovingWindow(x) if run.pca_components else None
+        before = None
         out = []
-        for i in range(chunk * k, min((chunk + 1) * k, n_folds)):
-            tr = (r >= i * v) & (r < i * v + w)
-            va = (r >= w + i * v) & (r < min(w + (i + 1) * v, n))
-            if not fit[va].any():
+        for start in sorted({i for m in members for i in range(first, min(first + span, n - w), m.valid_window)}):
+            valid = [(m, np.flatnonzero((r >= start + w) & (r < start + w + m.valid_window))) for m in members if start % m.valid_window == 0]
+            valid = [(m, va) for m, va in valid if fit[va].any()]
+            if not valid:
                 continue
-            tr &= pos + run.horizon <= pos[va][0]
-            xtr, xva = x[tr], x[va]
+            longest = max((va for _, va in valid), key=len)
+            tr = (r >= start) & (r < start + w) & (pos + run.horizon <= pos[longest[0]])
+            xtr, xva = x[tr], x[longest]
             if window:
-                window.move(i * v - r[0], i * v + w - r[0])
+                window.move(start - r[0], start + w - r[0])
                 mean, axes = window.principal_axes(run.pca_components)
                 xtr, xva = (xtr - mean) @ axes, (xva - mean) @ axes
-            pred, _, _ = _fit_predict(run.model, run, xtr, y[tr], xva)
-            sel = pdf.loc[va, [BOAT, MINUTE, POS, LABEL]].copy()
-            sel["fold_id"] = i
-            sel["prediction"] = pred
-            out.append(sel)
+            pred, _, fitted = _fit_predict(run.model, run, xtr, y[tr], xva, before)
+            if run.model == "logreg" and not window:
+                before = fitted if fitted[0].constant is None else None
+            out += [(m.run_id, start // m.valid_window, va, pred[: len(va)]) for m, va in valid]
         if not out:
             return _empty(FORECAST_DTYPES)
-        res = pd.concat(out)
-        res["run_id"] = run.run_id
+        ids, folds, places, pred = zip(*out)
+        sizes = [len(va) for va in places]
+        res = pdf.iloc[np.concatenate(places)][[BOAT, MINUTE, POS, LABEL]]
+        res = res.assign(run_id=np.repeat(ids, sizes), fold_id=np.repeat(folds, sizes), prediction=np.concatenate(pred))
         return res[["run_id", BOAT, MINUTE, POS, "fold_id", LABEL, "prediction"]]
 
-    spark = rows.sparkSession
-    workers_can_import(spark)
-    # Chunks are small in bytes but slow to fit, so they are spread by number; Spark would join them into few tasks by size.
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = rows.repartition(tasks, "run_id", BOAT, "_chunk")
-    return spread.groupBy("run_id", BOAT, "_chunk").applyInPandas(fit_chunk, FORECAST_SCHEMA)
+    workers_can_import(rows.sparkSession)
+    return spread(rows, "run_id", BOAT, "_chunk").groupBy("run_id", BOAT, "_chunk").applyInPandas(fit_chunk, FORECAST_SCHEMA)
 
 
 def fold_bounds(features: DataFrame, names: list[str], train_window: int, valid_window: int) -> DataFrame:

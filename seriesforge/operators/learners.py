@@ -77,8 +77,11 @@ class LogisticModel:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, c: float, s: np.ndarray | None = None,
-                 tol: float = 1e-10, max_iter: int = 100) -> LogisticModel:
-    """argmin 0.5*|w|^2 + c * sum s_i * (log(1 + e^z_i) - y_i z_i), z = x w + b, by damped Newton."""
+                 tol: float = 1e-10, max_iter: int = 100, start: np.ndarray | None = None) -> LogisticModel:
+    """argmin 0.5*|w|^2 + c * sum s_i * (log(1 + e^z_i) - y_i z_i), z = x w + b, by damped Newton.
+
+    The minimum is the same from wherever the search starts; from near it (`start`: w, then b) it takes fewer steps.
+    """
     n, d = x.shape
     if s is None:
         s = np.ones(n)
@@ -95,13 +98,16 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, c: float, s: np.ndarray | None =
         return 0.5 * np.dot(reg * b, b) + c * np.sum(s * (np.logaddexp(0.0, z) - y * z))
 
     f = objective(beta)
+    if start is not None and (near := objective(start)) < f:
+        beta, f = start, near
     for _ in range(max_iter):
         z = xa @ beta
         p = 1.0 / (1.0 + np.exp(-z))
         g = reg * beta + c * (xa.T @ (s * (p - y)))
         if np.max(np.abs(g)) < tol * max(1.0, c * n):
             break
-        h = (xa * (c * s * p * (1 - p))[:, None]).T @ xa
+        half = xa * np.sqrt(c * s * p * (1 - p))[:, None]
+        h = half.T @ half
         h[np.diag_indices_from(h)] += reg + 1e-12
         step = np.linalg.solve(h, g)
         t = 1.0
@@ -117,6 +123,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, c: float, s: np.ndarray | None =
     return LogisticModel(beta[:-1], float(beta[-1]))
 
 
+def rescaled(model: LogisticModel, old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Coefficients and intercept that give the model's forecasts for features scaled by other bounds (lo, hi)."""
+    span = old[1] - old[0]
+    raw = model.coef / np.where(span == 0, 1.0, span)
+    return np.append(raw * (new[1] - new[0]), model.intercept + raw @ (new[0] - old[0]))
+
+
 # ---------------------------------------------------------------- boosted trees
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesforge.operators.backtest import RunConfig, _fit_predict, chunk_rows, run_backtests, saved_models
+from seriesforge.operators.backtest import RunConfig, _fit_predict, chunk_rows, run_backtests, saved_models, shared_fits
 from seriesforge.plans import forecasting
 from seriesforge.session import new_folder
 
@@ -53,6 +53,17 @@ def test_chunked_backtest_equals_direct_loop(features, model, kw):
         assert row.prediction == pred
 
 
+def test_runs_that_fit_at_the_same_rows_share_models(features):
+    names = tuple(forecasting.DEFAULT.feature_names(3))
+    runs = [RunConfig(i, "logreg", names, W, v, reg_c=0.1) for i, v in ((1, 1), (2, 5), (3, 10))]
+    (members, step, _), = shared_fits([(run, features) for run in runs])
+    assert members == runs and step == 10
+    assert len(shared_fits([(runs[0], features), (RunConfig(4, "logreg", names, W, 1, reg_c=1.0), features)])) == 2
+    together = run_backtests([(run, features) for run in runs]).collect()
+    alone = [row for run in runs for row in run_backtests([(run, features)]).collect()]
+    assert sorted(together) == sorted(alone) and {row["run_id"] for row in together} == {1, 2, 3}
+
+
 def test_rows_are_copied_a_few_times_only(spark):
     rows = spark.range(3000).selectExpr("1L AS boat_id", "id AS r", "3000L AS n").union(spark.range(1080).selectExpr("2L", "id", "1080L"))
     copies = chunk_rows(rows, RunConfig(0, "logreg", (), 1080, 1)).groupBy("boat_id", "r").count().toPandas()

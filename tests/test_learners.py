@@ -1,4 +1,4 @@
-"""Boosted trees: the splits found for a whole level at once against a search of each node."""
+"""Boosted trees: the splits found for a whole level at once against a search of each node; logistic models from a near start."""
 
 from __future__ import annotations
 
@@ -35,3 +35,17 @@ def test_splits_of_a_level_equal_those_found_node_by_node(params):
     for (_, rows, *_), got in zip(nodes, found):
         gain, j, t = best_split(bins, g, h, rows, params)
         assert got is None if j is None else got[1:] == (j, t) and np.isclose(got[0], gain)
+
+
+def test_a_near_start_saves_steps_and_gives_the_same_model():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(201, 6))
+    y = (x[:, 0] + rng.normal(size=201) > 0).astype(float)
+    bounds = [learners.minmax_fit(part) for part in (x[:-1], x[1:])]
+    scaled = [learners.minmax_apply(part, *b) for part, b in zip((x[:-1], x[1:]), bounds)]
+    before = learners.fit_logistic(scaled[0], y[:-1], 1.0)
+    start = learners.rescaled(before, *bounds)
+    assert np.allclose(scaled[1] @ start[:-1] + start[-1], learners.minmax_apply(x[1:], *bounds[0]) @ before.coef + before.intercept)
+    near, far = learners.fit_logistic(scaled[1], y[1:], 1.0, max_iter=2, start=start), learners.fit_logistic(scaled[1], y[1:], 1.0)
+    assert np.allclose(near.proba(scaled[1]), far.proba(scaled[1]), atol=1e-6)
+    assert not np.allclose(learners.fit_logistic(scaled[1], y[1:], 1.0, max_iter=2).proba(scaled[1]), far.proba(scaled[1]), atol=1e-6)
