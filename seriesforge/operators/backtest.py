@@ -256,7 +256,7 @@ def fit_windows(rows: DataFrame, run: RunConfig) -> DataFrame:
                              "weights": [np.asarray(weight, dtype=float)], "model": [blob]})
 
     workers_can_import(rows.sparkSession)
-    return rows.groupBy(BOAT).applyInPandas(fit, MODEL_SCHEMA)
+    return spread(rows, BOAT).groupBy(BOAT).applyInPandas(fit, MODEL_SCHEMA)
 
 
 def save_models(models: DataFrame, path: str) -> None:

@@ -44,8 +44,11 @@ def minutes_for(spark: SparkSession, root: str, spec: FeatureSpec, log: str = "s
 
 def features_for(spark: SparkSession, root: str, spec: FeatureSpec = DEFAULT, n_lags: int = LAGS,
                  horizon: int = 0, with_label: bool = True, log: str = "sensor_log") -> DataFrame:
-    """The feature table of a spec, materialised in the shared checkpoint folder."""
-    return cut_lineage(feature_table(minutes_for(spark, root, spec, log), spec, n_lags, with_label, horizon))
+    """The feature table of a spec, materialised in the shared checkpoint folder.
+
+    So is the far smaller minute table, which it uses more than once: the log is read and filled only for that.
+    """
+    return cut_lineage(feature_table(cut_lineage(minutes_for(spark, root, spec, log)), spec, n_lags, with_label, horizon))
 
 
 def fold_table(spark: SparkSession, root: str, w: int = W, v: int = V) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesforge.operators.backtest import RunConfig, _fit_predict, chunk_rows, run_backtests, saved_models, shared_fits
+from seriesforge.operators.backtest import RunConfig, _fit_predict, chunk_rows, fit_windows, run_backtests, saved_models, shared_fits
 from seriesforge.plans import forecasting
 from seriesforge.session import new_folder
 
@@ -64,6 +64,12 @@ def test_runs_that_fit_at_the_same_rows_share_models(features):
     assert sorted(together) == sorted(alone) and {row["run_id"] for row in together} == {1, 2, 3}
 
 
+def test_models_of_boats_are_fitted_by_many_tasks(spark):
+    rows = spark.range(1280).selectExpr("id % 64 AS boat_id", "id AS pos", "CAST(id % 3 = 0 AS DOUBLE) AS tacking", "CAST(id % 7 AS DOUBLE) AS a")
+    models = fit_windows(rows, RunConfig(1, "logreg", ("a",), 20, 1, reg_c=1.0))
+    assert len({row["task"] for row in models.withColumn("task", F.spark_partition_id()).collect()}) > 4
+
+
 def test_rows_are_copied_a_few_times_only(spark):
     rows = spark.range(3000).selectExpr("1L AS boat_id", "id AS r", "3000L AS n").union(spark.range(1080).selectExpr("2L", "id", "1080L"))
     copies = chunk_rows(rows, RunConfig(0, "logreg", (), 1080, 1)).groupBy("boat_id", "r").count().toPandas()
