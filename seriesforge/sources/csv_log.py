@@ -55,4 +55,5 @@ def read_unnumbered_log(spark: SparkSession, path: str, file_number: str = FILE_
     earlier = Window.partitionBy(BOAT).orderBy("_no", *split).rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy(BOAT, "_no", *split).agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     splits = splits.select(*split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return lines.join(splits, split).select(BOAT, (F.col("_before") + F.col("_id") - F.col("_first")).alias("line_no"), TIME, *SENSORS)
+    # One row per split is less than Spark holds to list the files; the lines stay where they are.
+    return lines.join(F.broadcast(splits), split).select(BOAT, (F.col("_before") + F.col("_id") - F.col("_first")).alias("line_no"), TIME, *SENSORS)
