@@ -199,7 +199,7 @@ def _fbeta_error(y: np.ndarray, pred: np.ndarray, beta: float) -> float:
 def _counts(cells: np.ndarray, width: int) -> np.ndarray:
     """Number of rows up to each bin of each feature."""
     d = cells.shape[1]
-    return np.cumsum(np.bincount(cells.ravel(), minlength=d * width).reshape(d, width), axis=1)
+    return np.cumsum(np.bincount(cells.ravel(), minlength=d * width).reshape(d, width), axis=1, dtype=np.int32)
 
 
 def _best_splits(cells: np.ndarray, room: tuple, width: int, gh: np.ndarray, nodes: list, params: GBTParams) -> list:
@@ -238,6 +238,60 @@ def _best_splits(cells: np.ndarray, room: tuple, width: int, gh: np.ndarray, nod
     return out
 
 
+def _candidates(count: np.ndarray, n: int, least: int) -> np.ndarray:
+    """Cells of a node of n rows after which a split leaves enough rows on both sides; of splits with the same rows, only the first."""
+    ok = (count >= least) & (count <= n - least)
+    ok[:, 1:] &= count[:, 1:] != count[:, :-1]
+    return ok.ravel().nonzero()[0]
+
+
+def _sums(cells: np.ndarray, gh: np.ndarray, room: np.ndarray, width: int) -> np.ndarray:
+    """Sum of gh over the rows up to each bin of each feature."""
+    n, d = cells.shape
+    room[:n] = gh[:, None]
+    sums = np.zeros(d * width, dtype=complex)
+    np.add.at(sums, cells.ravel(), room[:n].ravel())
+    return np.cumsum(sums.reshape(d, width), axis=1)
+
+
+#: Scores of splits that differ by less than this part may be equal: sums that were taken from others are rounded otherwise.
+CLOSE = 1e-9
+
+
+def _best_split(cells: np.ndarray, width: int, gh: np.ndarray, node: tuple, sums: np.ndarray, able: np.ndarray, params: GBTParams) -> tuple | None:
+    """What _best_splits finds for one node, given the sums of gh up to each cell and the cells after which it can be split.
+
+    Only features with a split that may be the best have their rows summed.
+    """
+    if not able.size:
+        return None
+    nd, rows, count, G, H = node
+    lam = params.reg_lambda + 1e-12
+    left = sums.ravel()[able]
+    gl, hl = left.real.copy(), left.imag.copy()
+    gr, hr = G - gl, H - hl
+    light = np.minimum(hl, hr) < params.min_child_weight
+    for sum_g, sum_h in ((gl, hl), (gr, hr)):  # in place: g ** 2 / (h + lam)
+        sum_g *= sum_g
+        sum_h += lam
+        sum_g /= sum_h
+    score = gl
+    score += gr
+    score[light] = -np.inf
+    best = int(score.argmax())
+    if score[best] == -np.inf:
+        return None
+    gain, margin = score[best] - G ** 2 / (H + lam), CLOSE * score[best]
+    close = able[(score >= score[best] - margin).nonzero()[0]]
+    if close.size == 1 and gain > margin:
+        return gain, *divmod(int(close[0]), width)
+    features = np.unique(close // width)
+    own = cells.take(rows, axis=0).take(features, axis=1) + (np.arange(features.size) - features) * width
+    room = np.empty_like(own), np.empty(2 * features.size * width, dtype=complex)
+    found = _best_splits(own, room, width, np.repeat(gh[rows, None], features.size, axis=1), [(nd, np.arange(rows.size), count[features], G, H)], params)[0]
+    return found and (found[0], int(features[found[1]]), found[2])
+
+
 def fit_gbt(x: np.ndarray, y: np.ndarray, s: np.ndarray, params: GBTParams = GBT_BALANCED) -> GBTModel:
     """Weighted binary-logloss boosting with depth-wise trees on quantile bins."""
     n, d = x.shape
@@ -247,12 +301,13 @@ def fit_gbt(x: np.ndarray, y: np.ndarray, s: np.ndarray, params: GBTParams = GBT
     qs = np.linspace(0, 1, params.n_bins + 1)[1:-1]
     edges = [np.unique(np.quantile(x[:, j], qs)) for j in range(d)]
     model = GBTModel(0.0, edges=edges, importance=np.zeros(d))
-    # Each value's cell in a histogram of all features; a level of a tree has one histogram for each node.
-    width = params.n_bins
+    # Each value's cell in a histogram of all features.
+    width, least = params.n_bins, params.min_child_samples
     cells = model.bin(x) + np.arange(d) * width
-    all_counts = _counts(cells, width)
-    room = np.empty_like(cells), np.empty((2 ** max(params.max_depth - 1, 0) + 1) * d * width, dtype=complex)
-    gh = np.empty((n, d), dtype=complex)
+    by_feature = np.ascontiguousarray(cells.T)
+    all_rows, all_counts = np.arange(n), _counts(cells, width)
+    all_able = _candidates(all_counts, n, least)
+    room = np.empty((n, d), dtype=complex)  # new arrays for each node would take longer to get than to fill
     p0 = np.clip(np.sum(s * y) / np.sum(s), 1e-6, 1 - 1e-6)
     model.base = float(np.log(p0 / (1 - p0)))
     f = np.full(n, model.base)
@@ -262,34 +317,42 @@ def fit_gbt(x: np.ndarray, y: np.ndarray, s: np.ndarray, params: GBTParams = GBT
         p = 1.0 / (1.0 + np.exp(-f))
         g = s * (p - y)
         h = s * p * (1 - p)
-        feat, thr, left, right, value = [-1], [0], [-1], [-1], [0.0]
+        gh = g + 1j * h
+        feat, thr, left, right, value = [], [], [], [], []
         node_of = np.zeros(n, dtype=np.int64)
-        gh[:] = (g + 1j * h)[:, None]
-        frontier = [(0, np.arange(n), all_counts)]
-        for depth in range(params.max_depth + 1):
-            split = []
-            for nd, rows, count in frontier:
-                G, H = g[rows].sum(), h[rows].sum()
-                value[nd] = -params.learning_rate * G / (H + lam) if H + lam > 0 else 0.0
-                if depth < params.max_depth and rows.size >= 2 * params.min_child_samples:
-                    split.append((nd, rows, count, G, H))
-            frontier = []
-            if not split:
-                break
-            for (nd, rows, count, _, _), best in zip(split, _best_splits(cells, room, width, gh, split, params)):
+
+        def add_node(rows: np.ndarray) -> tuple:
+            G, H = g[rows].sum(), h[rows].sum()
+            for column, start in ((feat, -1), (thr, 0), (left, -1), (right, -1), (value, -params.learning_rate * G / (H + lam) if H + lam > 0 else 0.0)):
+                column.append(start)
+            return len(feat) - 1, rows, G, H
+
+        frontier = [(add_node(all_rows), all_counts, _sums(cells, gh, room, width), all_able)] if params.max_depth and n >= 2 * least else []
+        for depth in range(1, params.max_depth + 1):
+            deeper = []
+            for (nd, rows, G, H), count, sums, able in frontier:
+                best = _best_split(cells, width, gh, (nd, rows, count, G, H), sums, able, params)
                 if best is None:
                     continue
                 gain, j, t = best
                 model.importance[j] += gain
-                li, ri = len(feat), len(feat) + 1
-                feat += [-1, -1]; thr += [0, 0]; left += [-1, -1]; right += [-1, -1]; value += [0.0, 0.0]
-                feat[nd], thr[nd], left[nd], right[nd] = j, t, li, ri
-                go_left = cells[rows, j] <= t + j * width
-                children = sorted([(rows[go_left], li), (rows[~go_left], ri)], key=lambda c: c[0].size)
-                few = _counts(cells[children[0][0]], width)
-                for (members, child), counted in zip(children, (few, count - few)):
-                    node_of[members] = child
-                    frontier.append((child, members, counted))
+                go_left = by_feature[j][rows] <= t + j * width
+                feat[nd], thr[nd], left[nd], right[nd] = j, t, len(feat), len(feat) + 1
+                children = add_node(rows[go_left]), add_node(rows[~go_left])
+                for child in children:
+                    node_of[child[1]] = child[0]
+                few, many = sorted(children, key=lambda c: c[1].size)
+                if depth == params.max_depth or many[1].size < 2 * least:
+                    continue
+                # Only the smaller child's rows are summed; what is left of the sums is the other's.
+                own = cells[few[1]]
+                few_counts, few_sums = _counts(own, width), _sums(own, gh[few[1]], room, width)
+                for child, counted, summed in ((few, few_counts, few_sums), (many, count - few_counts, sums - few_sums)):
+                    if child[1].size >= 2 * least:
+                        deeper.append((child, counted, summed, _candidates(counted, child[1].size, least)))
+            frontier = deeper
+        if not feat:
+            add_node(all_rows)
         tree = (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value))
         # Leaves hold their value; inner nodes route rows onward.
         f = f + tree[4][node_of]

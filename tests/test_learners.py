@@ -1,4 +1,4 @@
-"""Boosted trees: the splits found for a whole level at once against a search of each node; logistic models from a near start."""
+"""Boosted trees: the splits found against a search of each node; logistic models from a near start."""
 
 from __future__ import annotations
 
@@ -37,6 +37,27 @@ def test_splits_of_a_level_equal_those_found_node_by_node(params):
         assert got is None if j is None else got[1:] == (j, t) and np.isclose(got[0], gain)
 
 
+def test_a_tree_sums_each_row_once_and_then_only_those_of_smaller_children(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 40, (400, 3)) / 40.0
+    x = np.hstack([x, x[:, :1]])  # the last feature splits as well as the first
+    s = rng.uniform(0.5, 1.5, 400)
+    y = (x[:, 0] + 0.3 * rng.normal(size=400) > 0.7).astype(float)
+    params, summed, sums = learners.GBTParams(n_trees=1), [], learners._sums
+    monkeypatch.setattr(learners, "_sums", lambda cells, *rest: summed.append(len(cells)) or sums(cells, *rest))
+    model = learners.fit_gbt(x, y, s, params)
+    assert summed[0] == 400 and sum(summed[1:]) <= 200 * (params.max_depth - 1)
+    bins, p = model.bin(x), np.sum(s * y) / np.sum(s)
+    feat, thr, left, right, _ = model.trees[0]
+    nodes = [(0, np.arange(400))]
+    for node, rows in nodes:
+        if feat[node] >= 0:
+            assert best_split(bins, s * (p - y), s * p * (1 - p), rows, params)[1:] == (feat[node] % 3, thr[node])
+            low = bins[rows, feat[node]] <= thr[node]
+            nodes += [(left[node], rows[low]), (right[node], rows[~low])]
+    assert len(nodes) == len(feat) > 3
+
+
 def test_a_near_start_saves_steps_and_gives_the_same_model():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(201, 6))
